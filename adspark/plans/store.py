@@ -59,17 +59,53 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether a table was written (its folder holds a commit marker)."""
+        fs = _FileSystem.of(self.spark, self.path(name))
+        if fs is not None:
+            return fs.exists(self.path(name) + "/_SUCCESS")
         try:
             self.spark.read.parquet(self.path(name))
             return True
         except AnalysisException:
             return False
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The table's rows in spec column order; empty if it was never written."""
+    def read(self, spec: TableSpec, dates: list | None = None) -> DataFrame:
+        """The table's rows in spec column order; empty if it was never written.
+
+        With ``dates``, only those date partitions are listed and read.
+        """
         if not self.exists(spec.name):
             return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec.name)).select(*spec.columns)
+        root = self.path(spec.name)
+        reader = self.spark.read.schema(spec.schema)
+        if dates is not None and spec.partition_by:
+            paths = [p for p in (self._partition_path(spec, d) for d in dates) if p is not None]
+            if not paths:
+                return self.spark.createDataFrame([], spec.schema)
+            df = reader.option("basePath", root).parquet(*paths)
+        else:
+            df = reader.parquet(root)
+        return df.select(*spec.columns)
+
+    def _partition_path(self, spec: TableSpec, value) -> str | None:
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        path = f"{self.path(spec.name)}/{spec.partition_by}={text}"
+        fs = _FileSystem.of(self.spark, path)
+        return path if fs is None or fs.exists(path) else None
+
+    def latest_date(self, spec: TableSpec):
+        """The greatest non-null date partition of a table, from its folder
+        names alone (no data is read); None for an empty table."""
+        fs = _FileSystem.of(self.spark, self.path(spec.name))
+        if fs is None or not self.exists(spec.name):
+            return self.read(spec).agg(F.max(spec.partition_by)).first()[0]
+        prefix = f"{spec.partition_by}="
+        values = []
+        for name in fs.children(self.path(spec.name)):
+            text = name[len(prefix):] if name.startswith(prefix) else None
+            if text and text != "__HIVE_DEFAULT_PARTITION__":
+                values.append(dt.date.fromisoformat(text))
+        return max(values) if values else None
 
     def create_tables(self, *specs: TableSpec) -> None:
         """Creates each table that does not exist yet; existing tables are untouched."""
@@ -116,9 +152,10 @@ class Warehouse:
             return MergeResult(spec.name, [], 0)
         if not spec.partition_by and batch.isEmpty():
             return MergeResult(spec.name, [], 0)
-        current = self.read(spec)
         if spec.partition_by:
-            current = current.filter(date_in(spec.partition_by, dates))
+            current = self.read(spec, dates).filter(date_in(spec.partition_by, dates))
+        else:
+            current = self.read(spec)
         if mode == "replace":
             merged = upsert_replace(current, batch.select(*spec.columns), key)
         elif mode == "update":
@@ -154,12 +191,37 @@ class Warehouse:
 
     def _remove_own(self, path: str) -> None:
         """Deletes a staging folder this warehouse created in the same run."""
-        jvm = getattr(self.spark, "_jvm", None)
+        fs = _FileSystem.of(self.spark, path)
+        if fs is not None:
+            fs.delete(path)
+
+
+class _FileSystem:
+    """The Hadoop file system behind a path (existence, listing, delete)."""
+
+    def __init__(self, spark: SparkSession, jfs, jvm):
+        self._fs = jfs
+        self._jvm = jvm
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> _FileSystem | None:
+        jvm = getattr(spark, "_jvm", None)
         if jvm is None:
-            return
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        fs.delete(hadoop_path, True)
+            return None
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return cls(spark, jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jvm)
+
+    def _path(self, path: str):
+        return self._jvm.org.apache.hadoop.fs.Path(path)
+
+    def exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._path(path)))
+
+    def children(self, path: str) -> list[str]:
+        return [st.getPath().getName() for st in self._fs.listStatus(self._path(path))]
+
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
 
 
 def batch_dates(batch: DataFrame, date_col: str = "date") -> list:

@@ -26,6 +26,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
