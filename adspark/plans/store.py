@@ -217,6 +217,9 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        return bool(self._fs.isDirectory(self._path(path)))
+
     def children(self, path: str) -> list[str]:
         return [st.getPath().getName() for st in self._fs.listStatus(self._path(path))]
 
