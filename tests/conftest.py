@@ -28,13 +28,12 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests run on one machine, so a fresh local folder stands in for the
+        # cluster's shared checkpoint folder.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adspark-ckpt-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="adspark-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
