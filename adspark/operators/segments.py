@@ -73,7 +73,10 @@ def segment_campaigns(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter:
     A missing ratio (no impressions, clicks, spend or orders) counts as 0 for
     clustering, and features are standardized so none dominates by scale.
     """
-    filled = profiles.fillna(0.0, subset=list(FEATURES))
+    # Fitting passes over the profiles many times (scaling, k-means
+    # initialization, every iteration); a reliable checkpoint computes the
+    # aggregation once and cuts its lineage.
+    filled = profiles.fillna(0.0, subset=list(FEATURES)).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="_raw", handleInvalid="keep"),
