@@ -43,6 +43,12 @@ def duplicate_feed_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return out.filter(F.col("copies") > 1)
 
 
+def feed_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per feed table, the plainest load audit."""
+    parts = [tables[f.feed].select(F.lit(f.table.name).alias("feed")) for f in FEEDS if f.feed in tables]
+    return reduce(lambda a, b: a.unionByName(b), parts).groupBy("feed").count().withColumnRenamed("count", "rows")
+
+
 def feed_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per feed table: rows, distinct keys (null a value), date range and rows
     with a null campaign."""

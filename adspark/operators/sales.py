@@ -32,8 +32,10 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def attribute_orders(orders: DataFrame, rules=None, paid_sources=fn.PAID_SOURCES) -> DataFrame:
-    """Each order row with the campaign tag it is attributed to."""
+def attribute_campaign(orders: DataFrame, rules=None, paid_sources=fn.PAID_SOURCES) -> DataFrame:
+    """Each order row with the campaign tag it is attributed to
+    (``attributed_campaign``): the first rule whose keyword the product
+    category contains, for orders from a paid source only."""
     return orders.withColumn(
         "attributed_campaign", fn.attributed_campaign("product_category", "utm_source", rules, paid_sources)
     )

@@ -130,6 +130,13 @@ def load_feed(
     return LoadReport(feed.feed, start, end, counts["candidates"], counts["candidates"] - updated, updated, rejected, "ok")
 
 
+def incremental_load(wh: Warehouse, spark: SparkSession, data_dir: str, feed: FeedSpec, as_of, overlap_days: int = 0) -> LoadReport:
+    """One feed's scheduled load: its landed table in ``data_dir`` is read
+    under the declared schema and loaded into ``wh`` after the target's latest
+    date, through ``as_of``."""
+    return load_feed(wh, feed, read_raw(spark, data_dir, feed.landed.name), as_of, overlap_days)
+
+
 def import_feed(wh: Warehouse, spark: SparkSession, data_dir: str, feed: FeedSpec) -> None:
     """First import of a feed table's loaded history into the warehouse."""
     wh.import_table(feed.table, read_raw(spark, data_dir, feed.table.name))
@@ -139,7 +146,7 @@ def _load_job(spark: SparkSession, data_dir: str, feed_name: str, as_of, overlap
     feed = FEEDS_BY_NAME[feed_name]
     wh = Warehouse.fresh(spark, f"load_{feed.table.name}")
     import_feed(wh, spark, data_dir, feed)
-    load_feed(wh, feed, read_raw(spark, data_dir, feed.landed.name), as_of, overlap_days)
+    incremental_load(wh, spark, data_dir, feed, as_of, overlap_days)
     return wh.read(feed.table)
 
 
@@ -175,7 +182,7 @@ def run_loads(wh: Warehouse, spark: SparkSession, data_dir: str, as_of) -> list[
         start = end = None
         try:
             start, end = incremental_window(wh.latest_date(feed.table), as_of)
-            reports.append(load_feed(wh, feed, read_raw(spark, data_dir, feed.landed.name), as_of))
+            reports.append(incremental_load(wh, spark, data_dir, feed, as_of))
         except Exception:
             reports.append(LoadReport(feed.feed, start, end, None, None, None, None, "failed"))
     return reports

@@ -165,14 +165,24 @@ class Warehouse:
         self.publish(spec, merged)
         return MergeResult(spec.name, dates, -1)
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Stages ``rows`` and then replaces the table's partitions they cover.
+    def stage_batch(self, spec: TableSpec, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Writes ``rows`` to a new staging folder of this warehouse and returns
+        the folder and the staged rows read back.
 
-        The staged copy is removed only after publishing succeeded.
+        Reading the staged copy cuts the lineage, so a table can later be
+        overwritten from rows that were computed by reading it.
         """
         stage = self.path(f"_staging/{spec.name}-{uuid.uuid4().hex[:12]}")
         self._write(rows.select(*spec.columns), spec, stage, "errorifexists")
-        staged = self.spark.read.schema(spec.schema).parquet(stage).select(*spec.columns)
+        return stage, self.spark.read.schema(spec.schema).parquet(stage).select(*spec.columns)
+
+    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Stages ``rows`` and then replaces the table's partitions they cover.
+
+        The staged copy is removed only after publishing succeeded; if
+        publishing fails it stays for inspection and the next run.
+        """
+        stage, staged = self.stage_batch(spec, rows)
         self._write(staged, spec, self.path(spec.name), "overwrite", dynamic=True)
         self._remove_own(stage)
 
@@ -196,6 +206,13 @@ class Warehouse:
             fs.delete(path)
 
 
+def write_keyed(wh: Warehouse, batch: DataFrame, spec: TableSpec, mode: str = "replace") -> MergeResult:
+    """Persists a keyed merge of ``batch`` into ``spec``'s table in ``wh`` by the
+    table's key: ``replace`` swaps matched rows whole, ``update`` sets the
+    batch's columns on matched rows.  An empty batch writes nothing."""
+    return wh.upsert(spec, batch, spec.key, mode=mode)
+
+
 class _FileSystem:
     """The Hadoop file system behind a path (existence, listing, delete)."""
 

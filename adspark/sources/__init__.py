@@ -20,14 +20,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Scans a table under its declared schema, columns in spec order."""
+def scan_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Scans a raw or derived table under its declared schema, columns in spec
+    order; a date-partitioned folder is read with its partition column, so
+    date filters prune partitions."""
     return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scans one of the raw tables of a data folder."""
-    return read_table(spark, table_path(data_dir, name), RAW_TABLES[name])
+    return scan_table(spark, table_path(data_dir, name), RAW_TABLES[name])
 
 
 def flatten_google_batches(batches: DataFrame) -> DataFrame:
@@ -111,11 +113,17 @@ def filter_date_range(df: DataFrame, start, end, date_col: str = "date") -> Data
     return df.filter((c >= F.lit(start).cast("date")) & (c <= F.lit(end).cast("date")))
 
 
+def order_by_date(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """A report ordered by date, ascending (ties in no particular order)."""
+    return df.orderBy(F.col(date_col).asc_nulls_last())
+
+
 def read_google_report(spark: SparkSession, path: str, start, end) -> DataFrame:
-    """Landed Google batches at ``path`` as the ten-column batch for a date range."""
-    batches = read_table(spark, path, GOOGLE.landed)
+    """Landed Google batches at ``path`` as the ten-column batch for a date
+    range, ordered by date as the report query asks for."""
+    batches = scan_table(spark, path, GOOGLE.landed)
     valid, _ = split_rejects(google_candidates(flatten_google_batches(batches)))
-    return filter_date_range(valid, start, end).select(*GOOGLE.batch_columns)
+    return order_by_date(filter_date_range(valid, start, end).select(*GOOGLE.batch_columns))
 
 
 def read_yandex_report(spark: SparkSession, path: str, start, end) -> DataFrame:
@@ -129,7 +137,7 @@ def read_facebook_report(spark: SparkSession, path: str, start, end) -> DataFram
 
 
 def _read_report(spark: SparkSession, path: str, feed: FeedSpec, start, end) -> DataFrame:
-    reports = read_table(spark, path, feed.landed)
+    reports = scan_table(spark, path, feed.landed)
     valid, _ = split_rejects(report_candidates(reports, feed))
     return filter_date_range(valid, start, end).select(*feed.batch_columns)
 
