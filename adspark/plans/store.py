@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -189,15 +190,18 @@ class Warehouse:
     def _write(self, rows: DataFrame, spec: TableSpec, path: str, mode: str, dynamic: bool = False) -> None:
         writer_rows = rows
         if spec.partition_by:
-            # Rebalance lets adaptive execution split a heavy date into several
-            # files and merge light ones, instead of one task per date.
+            # Rebalancing on the partition column sends each date to its own
+            # writer, and adaptive execution splits a heavy date over several.
             writer_rows = rows.hint("rebalance", spec.partition_by)
         w = writer_rows.write.mode(mode)
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
         if spec.partition_by:
             w = w.partitionBy(spec.partition_by)
-        w.parquet(path)
+            with uncoalesced(self.spark):
+                w.parquet(path)
+        else:
+            w.parquet(path)
 
     def _remove_own(self, path: str) -> None:
         """Deletes a staging folder this warehouse created in the same run."""
@@ -206,6 +210,27 @@ class Warehouse:
             fs.delete(path)
 
 
+@contextmanager
+def uncoalesced(spark: SparkSession):
+    """Keeps adaptive execution from merging small shuffle partitions while a
+    date-partitioned table is written.
+
+    Merging would hand hundreds of small dates to one task, which then writes
+    every date's file in turn; without it each date is written by its own task,
+    and skewed dates are still split.  The previous setting is restored.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def write_keyed(wh: Warehouse, batch: DataFrame, spec: TableSpec, mode: str = "replace") -> MergeResult:
     """Persists a keyed merge of ``batch`` into ``spec``'s table in ``wh`` by the
     table's key: ``replace`` swaps matched rows whole, ``update`` sets the
