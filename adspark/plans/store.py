@@ -80,7 +80,12 @@ class Warehouse:
         root = self.path(spec.name)
         reader = self.spark.read.schema(spec.schema)
         if dates is not None and spec.partition_by:
-            paths = [p for p in (self._partition_path(spec, d) for d in dates) if p is not None]
+            present = self._partition_folders(spec)
+            paths = [
+                self._partition_path(spec, d)
+                for d in dates
+                if present is None or self._partition_folder(spec, d) in present
+            ]
             if not paths:
                 return self.spark.createDataFrame([], spec.schema)
             df = reader.option("basePath", root).parquet(*paths)
@@ -88,24 +93,37 @@ class Warehouse:
             df = reader.parquet(root)
         return df.select(*spec.columns)
 
-    def _partition_path(self, spec: TableSpec, value) -> str | None:
+    @staticmethod
+    def _partition_folder(spec: TableSpec, value) -> str:
         text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-        path = f"{self.path(spec.name)}/{spec.partition_by}={text}"
-        fs = _FileSystem.of(self.spark, path)
-        return path if fs is None or fs.exists(path) else None
+        return f"{spec.partition_by}={text}"
+
+    def _partition_path(self, spec: TableSpec, value) -> str:
+        return f"{self.path(spec.name)}/{self._partition_folder(spec, value)}"
+
+    def _partition_folders(self, spec: TableSpec) -> set[str] | None:
+        """Names of a table's partition folders, from one listing of its root;
+        None when the file system cannot be listed from here."""
+        fs = _FileSystem.of(self.spark, self.path(spec.name))
+        if fs is None:
+            return None
+        prefix = f"{spec.partition_by}="
+        return {name for name in fs.children(self.path(spec.name)) if name.startswith(prefix)}
 
     def latest_date(self, spec: TableSpec):
         """The greatest non-null date partition of a table, from its folder
         names alone (no data is read); None for an empty table."""
-        fs = _FileSystem.of(self.spark, self.path(spec.name))
-        if fs is None or not self.exists(spec.name):
+        if not self.exists(spec.name):
+            return None
+        folders = self._partition_folders(spec)
+        if folders is None:
             return self.read(spec).agg(F.max(spec.partition_by)).first()[0]
         prefix = f"{spec.partition_by}="
-        values = []
-        for name in fs.children(self.path(spec.name)):
-            text = name[len(prefix):] if name.startswith(prefix) else None
-            if text and text != "__HIVE_DEFAULT_PARTITION__":
-                values.append(dt.date.fromisoformat(text))
+        values = [
+            dt.date.fromisoformat(name[len(prefix):])
+            for name in folders
+            if name != self._partition_folder(spec, None)
+        ]
         return max(values) if values else None
 
     def create_tables(self, *specs: TableSpec) -> None:
