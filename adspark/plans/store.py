@@ -298,9 +298,14 @@ def batch_dates(batch: DataFrame, date_col: str = "date") -> list:
 
 
 def date_in(col: str, dates: list) -> F.Column:
-    """Partition filter for a list of dates, the null partition included if listed."""
-    real = [d for d in dates if d is not None]
-    cond = F.col(col).isin(*real) if real else F.lit(False)
+    """Partition filter for a list of dates, the null partition included if listed.
+
+    Written as one SQL ``IN`` list, so a long list of dates costs one
+    expression to build and still prunes partitions.
+    """
+    real = sorted({as_date(d) for d in dates if d is not None})
+    name = "`" + col.replace("`", "``") + "`"
+    cond = F.expr(f"{name} IN ({', '.join(f"DATE'{d.isoformat()}'" for d in real)})") if real else F.lit(False)
     if any(d is None for d in dates):
         cond = cond | F.col(col).isNull()
     return cond
