@@ -14,7 +14,7 @@ _PACKAGE = Path(__file__).parent.parent
 _FOLDERS = [_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql"]
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The plain-SQL statement of a job's result."""
     for folder in _FOLDERS:
         path = folder / f"{name}.sql"
@@ -23,5 +23,5 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql_names() -> list[str]:
+def job_sql_names() -> list[str]:
     return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

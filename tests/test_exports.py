@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from adspark.plans import exports as J
-from adspark.plans import reference_sql
+from adspark.plans import job_sql
 from adspark.plans.store import Warehouse
 from adspark.sources import export_csv, read_feed_csv
 from adspark.specs import FB_ADS_DATA
@@ -14,11 +14,11 @@ from tests.oracle import assert_same, sql_rows
 
 
 def test_feed_round_trip(spark, sf001):
-    assert_same(J.csv_round_trip_feeds(spark, sf001).collect(), sql_rows(sf001, reference_sql("csv_round_trip_feeds")))
+    assert_same(J.csv_round_trip_feeds(spark, sf001).collect(), sql_rows(sf001, job_sql("csv_round_trip_feeds")))
 
 
 def test_mart_export(spark, sf001):
-    assert_same(J.export_mart_csv(spark, sf001).collect(), sql_rows(sf001, reference_sql("export_mart_csv")))
+    assert_same(J.export_mart_csv(spark, sf001).collect(), sql_rows(sf001, job_sql("export_mart_csv")))
 
 
 def test_odd_text_survives(spark):

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from adspark.plans import loads as L
-from adspark.plans import reference_sql
+from adspark.plans import job_sql
 from tests.oracle import assert_same, sql_rows
 
 JOBS = [
@@ -27,7 +27,7 @@ JOBS = [
 
 @pytest.mark.parametrize("name,job", JOBS, ids=[j[0] for j in JOBS])
 def test_matches_sql(spark, sf001, name, job):
-    assert_same(job(spark, sf001).collect(), sql_rows(sf001, reference_sql(name)))
+    assert_same(job(spark, sf001).collect(), sql_rows(sf001, job_sql(name)))
 
 
 def test_window_rules():
