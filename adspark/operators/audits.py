@@ -207,7 +207,9 @@ def report_run_audit(rows: DataFrame) -> DataFrame:
 def late_ad_restatements(rows: DataFrame) -> DataFrame:
     """Per landed key with two or more versions whose first and last differ in
     clicks or cost: the number of versions and both values."""
-    order = F.struct("landed_at", "batch_id", "position")
+    # Versions landed at the same instant are ordered by their values, so the
+    # first and last chosen among them are the same on every run.
+    order = F.struct("landed_at", "batch_id", "position", "clicks", "cost")
     per = (
         rows.filter(F.col("date").isNotNull())
         .groupBy("feed", "date", "campaign", "ad_group")

@@ -21,8 +21,10 @@ def _identified(orders: DataFrame) -> DataFrame:
 
 
 def _first_row_order():
-    """A customer's first row: least order date, then least order id, null ids last."""
-    return F.struct(F.col("order_date"), F.col("order_id").isNull(), F.col("order_id"))
+    """A customer's first row: least order date, then least order id, null ids
+    last; rows tied on both are ordered by their source, so the choice is the
+    same on every run."""
+    return F.struct(F.col("order_date"), F.col("order_id").isNull(), F.col("order_id"), F.col("utm_source"))
 
 
 def customer_summary(orders: DataFrame) -> DataFrame:

@@ -29,8 +29,10 @@ def crm_order_corrections(orders: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             F.min("exported_at").alias("first_exported"),
             F.max("exported_at").alias("last_exported"),
-            F.min_by("order_amount_rub", "exported_at").alias("first_amount"),
-            F.max_by("order_amount_rub", "exported_at").alias("last_amount"),
+            # Versions exported at the same instant are ordered by amount, so the
+            # choice among them does not depend on how rows reach the task.
+            F.min_by("order_amount_rub", F.struct("exported_at", "order_amount_rub")).alias("first_amount"),
+            F.max_by("order_amount_rub", F.struct("exported_at", "order_amount_rub")).alias("last_amount"),
         )
         .filter(F.col("versions") >= 2)
     )

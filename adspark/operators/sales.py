@@ -82,8 +82,9 @@ def crm_daily_sales_by_raw_tag(orders: DataFrame, rules=None, paid_sources=fn.PA
         "order_amount_rub",
         "customer_id",
     )
-    # Rows with an order id sort first and by it; a group of null ids keeps any row's label.
-    label_order = F.struct(F.col("order_id").isNull().alias("no_id"), F.col("order_id"))
+    # Rows with an order id sort first and by it; ties (a group of null ids)
+    # take the least label, so the result is the same on every run.
+    label_order = F.struct(F.col("order_id").isNull().alias("no_id"), F.col("order_id"), F.col("attributed"))
     out = tagged.groupBy("date", "utm_source", "utm_medium", "raw_tag").agg(
         F.min_by("attributed", label_order).alias("utm_campaign"), *_sales_measures()
     )
