@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.operators.merge import upsert_replace, upsert_update
+from adspark.operators.merge import assert_unique, upsert_replace, upsert_update
 from adspark.specs import TableSpec
 
 
@@ -157,7 +157,9 @@ class Warehouse:
         """Merges ``batch`` into the table by ``key`` and persists it.
 
         ``mode="replace"`` replaces matched rows whole; ``mode="update"``
-        updates the batch's columns on every matched copy and keeps the rest.
+        updates the batch's columns on every matched copy and keeps the rest,
+        and raises :class:`~adspark.operators.merge.DuplicateKeyError` if the
+        batch holds a key twice.
         An empty batch writes nothing.  ``dates`` may name the batch's dates
         when the caller already knows them.
         """
@@ -178,6 +180,9 @@ class Warehouse:
         if mode == "replace":
             merged = upsert_replace(current, batch.select(*spec.columns), key)
         elif mode == "update":
+            # Two batch rows for one key would update its copies twice over;
+            # such a batch is refused before anything is written.
+            assert_unique(batch, key)
             merged = upsert_update(current, batch, key, update_columns)
         else:
             raise ValueError(f"unknown merge mode {mode!r}")

@@ -92,6 +92,24 @@ def test_write_keyed_rerun_and_untouched_partitions(spark):
     assert wh.latest_date(spec) == D2
 
 
+def test_update_refuses_duplicate_batch_keys(spark):
+    from adspark.specs import YANDEX_DIRECT_DATA
+
+    wh = Warehouse.fresh(spark, "test_dup_batch")
+    row = ("c", "g", D1, 1, 1, Decimal("1"), Decimal("0"), "yandex", "cpc", "t", "mobile")
+    write_keyed(wh, spark.createDataFrame([row], YANDEX_DIRECT_DATA.schema), YANDEX_DIRECT_DATA)
+    before = _sorted(wh.read(YANDEX_DIRECT_DATA).collect())
+    batch = spark.createDataFrame(
+        [("c", "g", D1, 2, 2, Decimal("2"), Decimal("0"), "yandex", "cpc", "t"),
+         ("c", "g", D1, 3, 3, Decimal("3"), Decimal("0"), "yandex", "cpc", "t")],
+        "campaign_title string, banner_group string, date date, shows bigint, clicks_count bigint, "
+        "spend_rub decimal(18,6), leads decimal(18,6), utm_source string, utm_medium string, utm_campaign string",
+    )
+    with pytest.raises(DuplicateKeyError):
+        wh.upsert(YANDEX_DIRECT_DATA, batch, YANDEX_DIRECT_DATA.key, mode="update")
+    assert _sorted(wh.read(YANDEX_DIRECT_DATA).collect()) == before
+
+
 def test_high_water_mark_of_empty_table_is_null(spark):
     assert high_water_mark(spark.createDataFrame([], BATCH)) is None
     assert high_water_mark(spark.createDataFrame([(D1, "a", 1), (None, "b", 2)], BATCH)) == D1
