@@ -71,9 +71,10 @@ def daily_mart(ads: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def campaign_daily_rollup(ads: DataFrame, sales: DataFrame) -> DataFrame:
-    """The mart grouped as the original statement groups it: every ad row is
-    paired with each matching sales row (one per medium), and the sales
-    measures are grouping keys, so a campaign-day may give several rows."""
+    """The mart with the CRM measures as grouping keys: every ad row is paired
+    with each matching sales row (one per medium), and orders, revenue and
+    customers are grouped on rather than summed, so a campaign-day may give
+    several rows.  Kept for comparison with :func:`daily_mart`."""
     joined = join_ads_to_sales(campaign_day_ads(ads), sales)
     out = joined.groupBy("date", "source", "campaign", "orders", "revenue", "customers").agg(*_ad_sums())
     return _mart_select(out).select(*MARKETING_ADS_CRM_DAILY.columns)

@@ -122,8 +122,9 @@ def window_sales(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: i
 
 
 def mart_as_written(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The recent mart grouped as the original statement groups it: the CRM
-    measures are grouping keys, so one campaign-day may give several rows."""
+    """The recent mart with the CRM measures used as grouping keys, as a plain
+    GROUP BY over ads joined to per-medium sales groups them: one campaign-day
+    may give several rows, and spend is repeated once per matching medium."""
     return campaign_daily_rollup(window_normalized(spark, data_dir, as_of, days), window_sales(spark, data_dir, as_of, days))
 
 

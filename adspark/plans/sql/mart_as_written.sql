@@ -1,4 +1,4 @@
--- The recent mart grouped as the original statement: CRM measures are grouping keys.
+-- The recent mart with the CRM measures as grouping keys: a campaign-day may give several rows.
 WITH normalized AS (
 SELECT DISTINCT * FROM (
   SELECT date, campaign_name AS campaign, ad_group_name AS ad_group, 'google_ads' AS source,
