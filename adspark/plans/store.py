@@ -132,6 +132,20 @@ class Warehouse:
             if not self.exists(spec.name):
                 self._write(self.spark.createDataFrame([], spec.schema), spec, self.path(spec.name), "overwrite")
 
+    def register_views(self, *specs: TableSpec) -> list[str]:
+        """Registers each written table as a temporary view under its name, so
+        it can be queried with ``spark.sql``; returns the names registered.
+
+        The views read the tables' folders, so date filters in SQL prune
+        partitions just as DataFrame filters do.
+        """
+        names = []
+        for spec in specs:
+            if self.exists(spec.name):
+                self.read(spec).createOrReplaceTempView(spec.name)
+                names.append(spec.name)
+        return names
+
     def import_table(self, spec: TableSpec, rows: DataFrame) -> None:
         """Writes a table's full contents (first import of a feed's history)."""
         self._write(rows.select(*spec.columns), spec, self.path(spec.name), "overwrite")

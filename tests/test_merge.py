@@ -24,7 +24,7 @@ from adspark.operators.sales import attribute_campaign
 from adspark.plans.loads import high_water_mark
 from adspark.plans.store import Warehouse, write_keyed
 from adspark.sources import order_by_date
-from adspark.specs import CRM_SALES_AGGREGATED
+from adspark.specs import CRM_SALES_AGGREGATED, MARKETING_ADS_CRM_DAILY
 
 D1, D2, D3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
 TARGET = "date date, k string, v bigint, extra string"
@@ -169,3 +169,12 @@ def test_grid_counts_and_order(spark):
     assert _sorted(feed_row_counts(tables).collect()) == _sorted([("google_ads_data", 2), ("fb_ads_data", 1)])
     dated = spark.createDataFrame([(D3,), (None,), (D1,), (D2,)], "date date")
     assert [r.date for r in order_by_date(dated).collect()] == [D1, D2, D3, None]
+
+
+def test_tables_can_be_queried_with_sql(spark):
+    wh = Warehouse.fresh(spark, "test_views")
+    spec = CRM_SALES_AGGREGATED
+    write_keyed(wh, spark.createDataFrame([(D1, "google", "cpc", "t", 2, Decimal("5.00"), 1)], spec.schema), spec)
+    assert wh.register_views(spec, MARKETING_ADS_CRM_DAILY) == [spec.name]
+    got = spark.sql(f"SELECT utm_campaign, orders FROM {spec.name} WHERE date = DATE'2025-01-01'").collect()
+    assert [tuple(r) for r in got] == [("t", 2)]
