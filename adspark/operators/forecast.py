@@ -7,9 +7,11 @@ its own, in one ``applyInPandas`` task per platform; the series has one row
 per calendar day, so its size is bounded by the calendar, not by the data.
 
 Model, per platform: ordinary least squares of daily revenue on spend, a
-linear trend and day-of-week effects.  Future spend is the mean spend of the
-same weekday over the last four weeks.  The band is the fitted value plus or
-minus 1.96 residual standard deviations.
+linear trend and day-of-week effects, used only where it beat the mean of the
+last four weeks on the platform's own last four weeks; otherwise that recent
+mean is the forecast.  Future spend is the mean spend of the same weekday over
+the last four weeks.  The band is the forecast plus or minus 1.96 residual
+(or recent) standard deviations.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FORECAST_SCHEMA = (
     "source string, date date, spend_forecast double, revenue_forecast double, "
-    "revenue_low double, revenue_high double, history_days bigint, fit_r2 double"
+    "revenue_low double, revenue_high double, history_days bigint, fit_r2 double, method string"
 )
 
 # Weeks of recent history whose weekday means stand in for future spend.
@@ -38,6 +40,12 @@ SPEND_WEEKS = 4
 # the spend mix, long enough to hold each weekday many times.
 FIT_DAYS = 182
 
+# Last days of history on which the regression must beat the recent mean.
+VALIDATION_DAYS = 28
+
+# Fewest fitted days, besides the validation days, for the regression to be tried.
+MIN_FIT_DAYS = 56
+
 
 def daily_platform_series(ads: DataFrame, split_sales: DataFrame) -> DataFrame:
     """(source, date, spend, revenue) per platform and day with any spend;
@@ -57,47 +65,102 @@ def _design(spend: np.ndarray, day_index: np.ndarray, weekday: np.ndarray) -> np
     return np.column_stack(cols)
 
 
-def fit_and_forecast(series: pd.DataFrame, horizon_days: int, fit_days: int = FIT_DAYS) -> pd.DataFrame:
-    """Fits one platform's last ``fit_days`` days and forecasts ``horizon_days``
-    days after its last day (a pandas helper run per platform)."""
-    series = series.dropna(subset=["date"]).sort_values("date")
-    end = pd.to_datetime(series["date"]).max()
-    series = series[pd.to_datetime(series["date"]) > end - pd.Timedelta(days=fit_days)]
-    source = series["source"].iloc[0]
+def _future_spend(series: pd.DataFrame, dates: pd.Series, future: pd.DatetimeIndex) -> np.ndarray:
+    """Each future day's spend: the mean spend of its weekday over the last
+    ``SPEND_WEEKS`` weeks (the recent mean where a weekday is missing)."""
+    recent = dates > dates.max() - pd.Timedelta(weeks=SPEND_WEEKS)
+    spend = series["spend"][recent.to_numpy()]
+    by_weekday = spend.groupby(dates[recent].dt.weekday.to_numpy()).mean()
+    return np.array([by_weekday.get(d, spend.mean()) for d in future.weekday], dtype=float)
+
+
+def _regression(series: pd.DataFrame, horizon_days: int, fit_days: int) -> dict:
+    """Least squares of revenue on spend, trend and weekday over the last
+    ``fit_days`` days, and its forecast of the next ``horizon_days``."""
     dates = pd.to_datetime(series["date"])
+    keep = (dates > dates.max() - pd.Timedelta(days=fit_days)).to_numpy()
+    series, dates = series[keep], dates[keep]
     first = dates.min()
-    day_index = (dates - first).dt.days.to_numpy(dtype=float)
-    weekday = dates.dt.weekday.to_numpy()
-    spend = series["spend"].to_numpy(dtype=float)
+    x = _design(
+        series["spend"].to_numpy(dtype=float),
+        (dates - first).dt.days.to_numpy(dtype=float),
+        dates.dt.weekday.to_numpy(),
+    )
     revenue = series["revenue"].to_numpy(dtype=float)
-    x = _design(spend, day_index, weekday)
     coef, *_ = np.linalg.lstsq(x, revenue, rcond=None)
-    fitted = x @ coef
-    resid = revenue - fitted
+    resid = revenue - x @ coef
     dof = max(len(revenue) - np.linalg.matrix_rank(x), 1)
-    sigma = float(np.sqrt((resid**2).sum() / dof))
     total = float(((revenue - revenue.mean()) ** 2).sum())
-    r2 = 1.0 - float((resid**2).sum()) / total if total > 0 else None
-
-    last = dates.max()
-    recent = series[dates > last - pd.Timedelta(weeks=SPEND_WEEKS)]
-    recent_weekday = pd.to_datetime(recent["date"]).dt.weekday
-    by_weekday = recent.groupby(recent_weekday.to_numpy())["spend"].mean()
-    future = pd.date_range(last + pd.Timedelta(days=1), periods=horizon_days, freq="D")
-    f_weekday = future.weekday.to_numpy()
-    f_spend = np.array([by_weekday.get(d, recent["spend"].mean()) for d in f_weekday], dtype=float)
-    f_index = (future - first).days.to_numpy(dtype=float)
-    f_rev = _design(f_spend, f_index, f_weekday) @ coef
+    future = pd.date_range(dates.max() + pd.Timedelta(days=1), periods=horizon_days, freq="D")
+    f_spend = _future_spend(series, dates, future)
+    f_x = _design(f_spend, (future - first).days.to_numpy(dtype=float), future.weekday.to_numpy())
+    return {
+        "future": future,
+        "spend": f_spend,
+        "revenue": f_x @ coef,
+        "sigma": float(np.sqrt((resid**2).sum() / dof)),
+        "r2": 1.0 - float((resid**2).sum()) / total if total > 0 else None,
+        "days": len(revenue),
+    }
+
+
+def _recent_mean(series: pd.DataFrame, horizon_days: int) -> dict:
+    """The mean daily revenue of the last ``SPEND_WEEKS`` weeks, repeated."""
+    dates = pd.to_datetime(series["date"])
+    recent = series["revenue"][(dates > dates.max() - pd.Timedelta(weeks=SPEND_WEEKS)).to_numpy()].to_numpy(dtype=float)
+    future = pd.date_range(dates.max() + pd.Timedelta(days=1), periods=horizon_days, freq="D")
+    return {
+        "future": future,
+        "spend": _future_spend(series, dates, future),
+        "revenue": np.full(horizon_days, recent.mean()),
+        "sigma": float(recent.std(ddof=1)) if len(recent) > 1 else 0.0,
+        "r2": None,
+        "days": len(series),
+    }
+
+
+def _validation_errors(series: pd.DataFrame, validation_days: int, fit_days: int) -> tuple[float, float]:
+    """Mean absolute errors of the regression and of the recent mean on the
+    last ``validation_days`` days, each fitted on the days before them."""
+    dates = pd.to_datetime(series["date"])
+    split = dates.max() - pd.Timedelta(days=validation_days)
+    train, test = series[(dates <= split).to_numpy()], series[(dates > split).to_numpy()]
+    actual = pd.Series(test["revenue"].to_numpy(dtype=float), index=pd.to_datetime(test["date"]))
+    errors = []
+    for fit in (_regression(train, validation_days, fit_days), _recent_mean(train, validation_days)):
+        predicted = pd.Series(fit["revenue"], index=fit["future"]).reindex(actual.index)
+        errors.append(float((predicted - actual).abs().mean()))
+    return errors[0], errors[1]
+
+
+def fit_and_forecast(
+    series: pd.DataFrame, horizon_days: int, fit_days: int = FIT_DAYS, validation_days: int = VALIDATION_DAYS
+) -> pd.DataFrame:
+    """Forecasts one platform's next ``horizon_days`` days of revenue (a pandas
+    helper run per platform).
+
+    The regression is used when it beat the recent mean on the platform's
+    last ``validation_days`` days (each fitted without them); otherwise, or
+    when the history is too short to check, the recent mean is used.
+    """
+    series = series.dropna(subset=["date"]).sort_values("date").reset_index(drop=True)
+    method = "recent_mean"
+    if len(series) >= validation_days + MIN_FIT_DAYS:
+        regression_error, mean_error = _validation_errors(series, validation_days, fit_days)
+        if regression_error <= mean_error:
+            method = "regression"
+    fit = _regression(series, horizon_days, fit_days) if method == "regression" else _recent_mean(series, horizon_days)
     return pd.DataFrame(
         {
-            "source": source,
-            "date": [d.date() for d in future],
-            "spend_forecast": f_spend,
-            "revenue_forecast": f_rev,
-            "revenue_low": f_rev - 1.96 * sigma,
-            "revenue_high": f_rev + 1.96 * sigma,
-            "history_days": len(revenue),
-            "fit_r2": r2,
+            "source": series["source"].iloc[0],
+            "date": [d.date() for d in fit["future"]],
+            "spend_forecast": fit["spend"],
+            "revenue_forecast": fit["revenue"],
+            "revenue_low": fit["revenue"] - 1.96 * fit["sigma"],
+            "revenue_high": fit["revenue"] + 1.96 * fit["sigma"],
+            "history_days": fit["days"],
+            "fit_r2": fit["r2"],
+            "method": method,
         }
     )
 

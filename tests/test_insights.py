@@ -42,7 +42,7 @@ def test_forecast_recovers_exact_linear_series(spark):
         assert r.spend_forecast == pytest.approx(want_spend)
         assert r.revenue_forecast == pytest.approx(500.0 + 3.0 * want_spend + 40.0 * r.date.weekday(), rel=1e-6)
         assert r.revenue_low == pytest.approx(r.revenue_forecast, abs=1e-3)
-        assert r.fit_r2 == pytest.approx(1.0)
+        assert r.fit_r2 == pytest.approx(1.0) and r.method == "regression"
 
 
 def test_forecast_one_task_per_platform_and_short_history(spark):
@@ -50,6 +50,7 @@ def test_forecast_one_task_per_platform_and_short_history(spark):
     out = P.revenue_forecast(spark.createDataFrame(rows, SERIES_SCHEMA), horizon_days=7).collect()
     assert sorted({r.source for r in out}) == ["facebook_ads", "google_ads"]
     assert sum(1 for r in out if r.source == "facebook_ads") == 7
+    assert {r.method for r in out if r.source == "facebook_ads"} == {"recent_mean"}
 
 
 def _ads(spark):
