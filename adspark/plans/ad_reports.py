@@ -24,8 +24,9 @@ from adspark.specs import FEEDS, YANDEX
 
 
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-history normalized ad rows, one per normalized key."""
-    return window_normalized(spark, data_dir, days=None)
+    """Whole-history normalized ad rows, one per feed row: the reports count
+    what the feeds hold, a row imported twice included twice."""
+    return window_normalized(spark, data_dir, days=None, one_per_key=False)
 
 
 def all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +96,11 @@ def mart_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_reconciliation(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Mart spend against normalized spend per date and platform in the refresh window."""
-    ads = window_normalized(spark, data_dir, as_of, days)
-    mart = daily_mart(ads, window_sales(spark, data_dir, as_of, days))
-    return K.spend_reconciliation(ads, mart)
+    # Feed spend as landed, copies included, against the mart, which is built
+    # from one row per key: the difference shows cost the mart dropped or doubled.
+    rows = window_normalized(spark, data_dir, as_of, days, one_per_key=False)
+    mart = daily_mart(window_normalized(spark, data_dir, as_of, days), window_sales(spark, data_dir, as_of, days))
+    return K.spend_reconciliation(rows, mart)
 
 
 def proportional_revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,12 +109,17 @@ def backfilled_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_mart(ads, sales)
 
 
-def window_normalized(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int | None = LOOKBACK_DAYS) -> DataFrame:
+def window_normalized(
+    spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int | None = LOOKBACK_DAYS, one_per_key: bool = True
+) -> DataFrame:
+    """Normalized ad rows of the window (the whole history when ``days`` is
+    None): one per normalized key as the stored table holds them, or with
+    ``one_per_key=False`` one per feed row, a row imported twice counted twice."""
     feeds = feed_tables(spark, data_dir)
     if days is not None:
         start = window_start(as_of, days)
         feeds = {k: v.filter(F.col("date") >= F.lit(start)) for k, v in feeds.items()}
-    return normalized_ads(feeds)
+    return normalized_ads(feeds, dedupe=one_per_key)
 
 
 def window_sales(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int | None = LOOKBACK_DAYS) -> DataFrame:
@@ -125,7 +130,8 @@ def mart_as_written(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days
     """The recent mart with the CRM measures used as grouping keys, as a plain
     GROUP BY over ads joined to per-medium sales groups them: one campaign-day
     may give several rows, and spend is repeated once per matching medium."""
-    return campaign_daily_rollup(window_normalized(spark, data_dir, as_of, days), window_sales(spark, data_dir, as_of, days))
+    ads = window_normalized(spark, data_dir, as_of, days, one_per_key=False)
+    return campaign_daily_rollup(ads, window_sales(spark, data_dir, as_of, days))
 
 
 def crm_sales_by_raw_tag(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:

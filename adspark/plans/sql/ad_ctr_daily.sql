@@ -1,6 +1,6 @@
 -- Daily click-through rate per platform and campaign, percent to two places.
 WITH normalized AS (
-SELECT DISTINCT * FROM (
+SELECT * FROM (
   SELECT date, campaign_name AS campaign, ad_group_name AS ad_group, 'google_ads' AS source,
          impressions, clicks, CAST(round(cost_usd * 90, 2) AS DECIMAL(14,2)) AS cost_rub,
          conversions, utm_source, utm_medium, utm_campaign

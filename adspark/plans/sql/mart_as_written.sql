@@ -1,6 +1,6 @@
 -- The recent mart with the CRM measures as grouping keys: a campaign-day may give several rows.
 WITH normalized AS (
-SELECT DISTINCT * FROM (
+SELECT * FROM (
   SELECT date, campaign_name AS campaign, ad_group_name AS ad_group, 'google_ads' AS source,
          impressions, clicks, CAST(round(cost_usd * 90, 2) AS DECIMAL(14,2)) AS cost_rub,
          conversions, utm_source, utm_medium, utm_campaign
