@@ -8,10 +8,9 @@ suffix array, with two savings that lose nothing:
   ``LEAD`` bytes with the lowest hash.  Equal strings have equal anchors, so only
   about one position in eighteen is an anchor, and neighbouring strings travel
   together as one snippet.
-* Snippets are sorted only where it matters: an anchor of one document alone
-  lies in no repeated string, and snippets that are copies of each other need no
-  sorting to compare.  Two bitmaps of fixed size mark the other anchors; where
-  they mark too many, more is sorted and the result stays the same.
+* Anchors that occur in one document only cannot lie in a repeated string.  A
+  bitmap of fixed size marks the others; where it marks too many, more is sorted
+  and the result stays the same.
 
 Snippets are range-partitioned by the bytes that lead at their anchor, with
 splitters that Spark samples; equal strings therefore meet in one partition and
@@ -35,7 +34,7 @@ LENGTH = 50
 LEAD = 16
 
 # Bits of an anchor's hash that are compared when repeated anchors are looked
-# for, and the bits that choose its place in a bitmap (2^27 places, 16 MB).
+# for, and the bits that choose its place in the bitmap (2^27 places, 16 MB).
 HASH_BITS = 40
 MAP_BITS = 27
 SLICE_BITS = 20
@@ -74,7 +73,7 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 def snippets(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """For texts taken together, a piece at a time: the bytes and, for each run of
     strings with one anchor, the number of the text, the run's place in it, first
-    byte, end, anchor, the anchor's hash of ``HASH_BITS`` and a hash of the run."""
+    and last byte, the anchor, and the anchor's hash of ``HASH_BITS``."""
     pieces = [
         (i, at, t[at : at + PIECE + LENGTH - 1]) for i, t in enumerate(texts) for at in range(0, max(1, len(t) - LENGTH + 1), PIECE)
     ]
@@ -91,8 +90,7 @@ def snippets(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         owner = np.repeat(np.arange(len(group)), lengths)[: size - LENGTH + 1]
         # The hash above, the position below, so that the least value names its place.
         place_bits = np.uint64(24)
-        full = lead_hashes(data)
-        hashes = full >> np.uint64(64 - HASH_BITS)
+        hashes = lead_hashes(data) >> np.uint64(64 - HASH_BITS)
         keyed = (hashes << place_bits) | np.arange(len(hashes), dtype=np.uint64)
         anchor = (lowest(keyed, LENGTH - LEAD + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)
         whole = np.flatnonzero(np.arange(len(anchor)) + LENGTH <= ends[owner])
@@ -105,108 +103,77 @@ def snippets(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         of = owner[first]
         texts_of, offsets = (np.array([p[k] for p in group])[of] for k in (0, 1))
         starts = ends - lengths
-        end = last + LENGTH
-        # Runs are at most 84 bytes long, so three leads from each end cover them.
-        run = (end - first).astype(np.uint64)
-        for place in (first, first + LEAD, first + 2 * LEAD, end - 3 * LEAD, end - 2 * LEAD, end - LEAD):
-            run = (run ^ full[place]) * np.uint64(0x9E3779B97F4A7C15)
-            run ^= run >> np.uint64(32)
-        yield data, texts_of, offsets + first - starts[of], first, end, anchor[first], hashes[anchor[first]], run
+        yield data, texts_of, offsets + first - starts[of], first, last + LENGTH, anchor[first], hashes[anchor[first]]
 
 
-def _anchors(batches: Batches) -> Batches:
-    """Each text's anchor hashes, with a hash of the snippet around each."""
+def _anchor_hashes(batches: Batches) -> Batches:
+    """Each text's anchor hashes, once each."""
     for batch in batches:
-        for _, text, *_, hashes, run in snippets(batch.column("data").to_pylist()):
-            order = np.lexsort((run, hashes, text))
-            text, hashes, run = text[order], hashes[order], run[order]
+        for _, text, _, _, _, _, hashes in snippets(batch.column("data").to_pylist()):
+            order = np.lexsort((hashes, text))
+            text, hashes = text[order], hashes[order]
             new = np.ones(len(text), bool)
-            new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]) | (run[1:] != run[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[new].view(np.int64)), pa.array((run[new] >> np.uint64(64 - HASH_BITS)).view(np.int64))], ["lead_hash", "run"]
-            )
+            new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[new].astype(np.int64))], ["hash"])
 
 
 def _slice_bits(rows: pa.Table) -> pa.Table:
-    """One slice of both bitmaps."""
-    place = rows.column("place").to_numpy() & ((1 << SLICE_BITS) - 1)
-    differ = rows.column("differ").to_numpy()
-    bits = []
-    for chosen in (place, place[differ]):
-        marked = np.zeros(1 << SLICE_BITS, bool)
-        marked[chosen] = True
-        bits.append(pa.array([np.packbits(marked).tobytes()], pa.binary()))
-    return pa.table([pa.array([rows.column("slice")[0].as_py()], pa.int64()), *bits], ["slice", "repeated", "differing"])
-
-
-def anchor_bitmaps(texts: DataFrame) -> np.ndarray:
-    """Two bitmaps, as rows of bytes: of the anchors that occur repeatedly, and of
-    those among them whose snippets differ.  Their size does not depend on the
-    data, and they reach the driver in slices."""
-    place = F.shiftright("lead_hash", HASH_BITS - MAP_BITS)
-    anchors = texts.select("data").mapInArrow(_anchors, "lead_hash bigint, run bigint")
-    counted = anchors.groupBy("lead_hash").agg(F.count("*").alias("n"), (F.min("run") != F.max("run")).alias("differ")).filter("n > 1")
+    marked = np.zeros(1 << SLICE_BITS, bool)
+    marked[rows.column("place").to_numpy() & ((1 << SLICE_BITS) - 1)] = True
+    part = rows.column("slice")[0].as_py()
+    return pa.table({"slice": pa.array([part], pa.int64()), "bits": pa.array([np.packbits(marked).tobytes()], pa.binary())})
+
+
+def repeated_anchors(texts: DataFrame) -> np.ndarray:
+    """The bitmap, as bytes, of anchors that several texts hold.  Its size does
+    not depend on the data, and it reaches the driver in slices."""
+    place = F.shiftright("hash", HASH_BITS - MAP_BITS)
+    repeated = texts.select("data").mapInArrow(_anchor_hashes, "hash bigint").groupBy("hash").count().filter("count > 1")
     slices = (
-        counted.select(place.alias("place"), F.shiftright(place, SLICE_BITS).alias("slice"), "differ")
+        repeated.select(place.alias("place"), F.shiftright(place, SLICE_BITS).alias("slice"))
         .groupBy("slice")
-        .applyInArrow(_slice_bits, "slice bigint, repeated binary, differing binary")
+        .applyInArrow(_slice_bits, "slice bigint, bits binary")
     )
-    bitmaps = np.zeros((2, 1 << (MAP_BITS - SLICE_BITS), (1 << SLICE_BITS) // 8), np.uint8)
+    bitmap = np.zeros((1 << (MAP_BITS - SLICE_BITS), (1 << SLICE_BITS) // 8), np.uint8)
     for row in slices.collect():
-        for bitmap, bits in zip(bitmaps, (row.repeated, row.differing)):
-            bitmap[row.slice] = np.frombuffer(bits, np.uint8)
-    return bitmaps.reshape(2, -1)
-
+        bitmap[row.slice] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.reshape(-1)
 
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which of the hashes a bitmap marks, by number."""
-    place = (hashes >> np.uint64(HASH_BITS - MAP_BITS)).astype(np.int64)
-    return np.flatnonzero(bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
 
-
-def _places(bitmaps: Broadcast) -> Callable[[Batches], Batches]:
-    """Where snippets with repeated anchors lie."""
+def _candidates(repeated: Broadcast) -> Callable[[Batches], Batches]:
+    """Snippets at anchors that the bitmap marks."""
 
     def find(batches: Batches) -> Batches:
+        bitmap = repeated.value
         for batch in batches:
-            for _, text, at, first, end, _, hashes, run in snippets(batch.column("data").to_pylist()):
-                chosen = _marked(bitmaps.value[0], hashes)
-                rows = pa.array(text[chosen])
-                columns = {
-                    "run": run.view(np.int64), "lead_hash": hashes.view(np.int64), "at": at, "length": (end - first).astype(np.int32)
-                }
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(rows), batch.column("text_hash").take(rows), *(pa.array(c[chosen]) for c in columns.values())],
-                    ["id", "text_hash", *columns],
-                )
-
-    return find
-
-
-def _differing(bitmaps: Broadcast) -> Callable[[Batches], Batches]:
-    """The bytes of snippets whose anchor has others too."""
-
-    def find(batches: Batches) -> Batches:
-        for batch in batches:
-            for data, text, _, first, end, anchor, hashes, run in snippets(batch.column("data").to_pylist()):
-                chosen = _marked(bitmaps.value[1], hashes)
+            for data, text, at, first, end, anchor, hashes in snippets(batch.column("data").to_pylist()):
+                place = (hashes >> np.uint64(HASH_BITS - MAP_BITS)).astype(np.int64)
+                chosen = np.flatnonzero(bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
                 whole = data.tobytes()
                 cut = [whole[a:b] for a, b in zip(first[chosen].tolist(), end[chosen].tolist())]
-                lead = [whole[a : a + LEAD] for a in anchor[chosen].tolist()]
+                rows = pa.array(text[chosen])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("id").take(pa.array(text[chosen])),
-                        pa.array(run[chosen].view(np.int64)),
-                        pa.array(hashes[chosen].view(np.int64)),
-                        pa.array(lead, pa.binary()),
+                        batch.column("id").take(rows),
+                        batch.column("text_hash").take(rows),
+                        pa.array(at[chosen]),
+                        pa.array((anchor - first)[chosen]),
                         pa.array(cut, pa.binary()),
                     ],
-                    ["id", "run", "lead_hash", "lead", "snippet"],
+                    ["id", "text_hash", "at", "anchor", "snippet"],
                 )
 
     return find
 
 
+def _combined(batches: Batches) -> Batches:
+    """One row for the copies of a snippet in a batch, with their least and greatest id."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        least = rows.group_by(["lead", "snippet", "snippet_hash", "lead_hash"]).aggregate([("id", "min"), ("id", "max")])
+        yield from least.rename_columns(["lead", "snippet", "snippet_hash", "lead_hash", "first_id", "last_id"]).to_batches()
+
+
 def equal_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A number for each string of ``LENGTH`` bytes, equal for equal strings, by
     multikey quicksort: strings are ordered by eight bytes, and those that tie by
@@ -257,8 +224,8 @@ def _compare(batches: Batches) -> Batches:
         ranges = _earlier(rows.column("snippet").to_pylist(), rows.column("first_id").to_numpy())
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.RecordBatch.from_arrays(
-            [*(rows.column(c).combine_chunks() for c in ("run", "lead_hash")), pa.array(ranges, kind)],
-            ["run", "lead_hash", "earlier"],
+            [*(rows.column(c).combine_chunks() for c in ("snippet_hash", "lead_hash", "first_id", "last_id")), pa.array(ranges, kind)],
+            ["snippet_hash", "lead_hash", "first_id", "last_id", "earlier"],
         )
 
     waiting: pa.Table | None = None
@@ -278,25 +245,29 @@ def _compare(batches: Batches) -> Batches:
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``id``, ``text_hash`` and ``removed``, the ranges of bytes (``start``, ``end``) to
     remove, for texts (``id``, ``text_hash``, ``data``) with something to remove."""
-    bitmaps = texts.sparkSession.sparkContext.broadcast(anchor_bitmaps(texts))
+    repeated = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts))
     id_type = texts.schema["id"].dataType.simpleString()
-    key = ["run", "lead_hash"]
-
-    # Ranges that an earlier document holds although the snippet itself is new.
-    differing = texts.mapInArrow(_differing(bitmaps), f"id {id_type}, run bigint, lead_hash bigint, lead binary, snippet binary")
-    by_lead = differing.repartitionByRange("lead").groupBy("lead", "snippet", *key).agg(F.min("id").alias("first_id"))
-    earlier = by_lead.sortWithinPartitions("lead").select("snippet", "first_id", *key).mapInArrow(
-        _compare, "run bigint, lead_hash bigint, earlier array<struct<start: int, end: int>>"
-    ).filter(F.size("earlier") > 0)
-
-    # A copy of an earlier document's snippet goes whole.
-    places = texts.mapInArrow(
-        _places(bitmaps), f"id {id_type}, text_hash bigint, run bigint, lead_hash bigint, at bigint, length int"
+    found = texts.mapInArrow(
+        _candidates(repeated), f"id {id_type}, text_hash bigint, at bigint, anchor bigint, snippet binary"
+    )
+    lead = F.substring("snippet", F.col("anchor") + 1, F.lit(LEAD))
+    keyed = found.withColumn("lead", lead).withColumn("snippet_hash", F.xxhash64("snippet")).withColumn("lead_hash", F.xxhash64("lead"))
+    # Copies of a snippet are combined before the shuffle and after it; the second
+    # time they lie in one partition already.
+    copies = ["lead", "snippet", "snippet_hash", "lead_hash"]
+    combined = keyed.select("id", *copies).mapInArrow(
+        _combined, f"lead binary, snippet binary, snippet_hash bigint, lead_hash bigint, first_id {id_type}, last_id {id_type}"
     )
-    firsts = places.groupBy(*key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).join(earlier, key, "left")
-    firsts = firsts.filter(F.col("earlier").isNotNull() | (F.col("last_id") > F.col("first_id"))).drop("last_id")
+    distinct = combined.repartitionByRange("lead").groupBy(*copies).agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+    ordered = distinct.sortWithinPartitions("lead")
+    verdicts = ordered.select("snippet", "snippet_hash", "lead_hash", "first_id", "last_id").mapInArrow(
+        _compare, f"snippet_hash bigint, lead_hash bigint, first_id {id_type}, last_id {id_type}, earlier array<struct<start: int, end: int>>"
+    )
+    verdicts = verdicts.filter((F.col("last_id") > F.col("first_id")) | (F.size("earlier") > 0)).drop("last_id")
+
+    places = keyed.select("snippet_hash", "lead_hash", "id", "text_hash", "at", F.octet_length("snippet").alias("length"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
-    ranges = places.join(firsts, key).select(
+    ranges = places.join(verdicts, ["snippet_hash", "lead_hash"]).select(
         "id", "text_hash", "at", F.explode(F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("earlier"))).alias("range")
     )
     return ranges.groupBy("id", "text_hash").agg(
