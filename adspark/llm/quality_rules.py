@@ -16,6 +16,10 @@ from adspark.llm.shared import saved, table
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOL = "[#*$%&|<>]"
 
+# Documents that the prior weighs at least, however much hosts differ, so that a
+# host is never condemned by a handful of its own.
+MIN_PRIOR = 10.0
+
 
 def text_measures(text: Column) -> dict[str, Column]:
     """Simple measures of a text that is not null."""
@@ -63,10 +67,9 @@ def host_verdicts(tested: DataFrame, max_failure_rate: float = 0.5) -> DataFrame
     # of their variance before the prior is fitted.
     rate = F.col("failed") / F.col("n")
     overall = hosts.agg(F.sum("failed") / F.sum("n")).first()[0] or 0.0
-    spread = hosts.agg(F.avg((rate - overall) ** 2 - overall * (1 - overall) / F.col("n"))).first()[0] or 0.0
-    smallest = 1e-6
-    strength = max(overall * (1 - overall), smallest) / max(spread, smallest) - 1
-    strength = max(strength, 1.0)
+    noise = overall * (1 - overall) / F.col("n")
+    spread = hosts.agg(F.sum(F.col("n") * ((rate - overall) ** 2 - noise)) / F.sum("n")).first()[0] or 0.0
+    strength = max(MIN_PRIOR, overall * (1 - overall) / max(spread, 1e-6) - 1)
     shrunk = (F.col("failed") + overall * strength) / (F.col("n") + strength)
     return hosts.select("host", shrunk.alias("failure_rate"), (shrunk > max_failure_rate).alias("host_failed"))
 
