@@ -33,6 +33,9 @@ IDENTIFIER = re.compile("[A-Za-z0-9+/_=-]{16,}")
 
 # Character pairs are counted over ASCII, a line feed standing for both ends.
 CHARACTERS = 128
+
+# Pairs that the fallback on single characters is worth.
+FALLBACK = 20
 SPAN = "struct<kind: string, start: int, end: int>"
 
 
@@ -75,13 +78,16 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray | None:
     """For each pair of characters, the log of how much likelier it is in random
     strings than in ordinary identifiers; None if the texts hold no secrets to
     learn from.  At most two counts per pair of characters reach the driver."""
-    counts = np.full((2, CHARACTERS, CHARACTERS), 0.1)
+    counts = np.zeros((2, CHARACTERS, CHARACTERS))
     pairs = docs.select(F.col(text_col).alias("text")).mapInArrow(_count_pairs, "label bigint, pair bigint, n bigint")
     for label, pair, n in pairs.groupBy("label", "pair").agg(F.sum("n")).collect():
         counts[label, pair // CHARACTERS, pair % CHARACTERS] += n
-    if (counts[0] < 1).all():
+    if not counts[0].any():
         return None
-    random, ordinary = np.log(counts / counts.sum(2, keepdims=True))
+    # A pair that is rare or missing falls back on how common its second character is.
+    single = counts.sum(1, keepdims=True) + 0.5
+    single /= single.sum(2, keepdims=True)
+    random, ordinary = np.log((counts + FALLBACK * single) / (counts.sum(2, keepdims=True) + FALLBACK))
     return random - ordinary
 
 
