@@ -33,9 +33,6 @@ IDENTIFIER = re.compile("[A-Za-z0-9+/_=-]{16,}")
 
 # Character pairs are counted over ASCII, a line feed standing for both ends.
 CHARACTERS = 128
-
-# Pairs that the fallback on single characters is worth.
-FALLBACK = 20
 SPAN = "struct<kind: string, start: int, end: int>"
 
 
@@ -84,10 +81,12 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray | None:
         counts[label, pair // CHARACTERS, pair % CHARACTERS] += n
     if not counts[0].any():
         return None
-    # A pair that is rare or missing falls back on how common its second character is.
+    # Half of a pair's weight comes from how common its second character is at all.
+    # That covers pairs never seen, and secrets of which no pattern knows: they are
+    # counted as identifiers, where their characters stay rare.
     single = counts.sum(1, keepdims=True) + 0.5
-    single /= single.sum(2, keepdims=True)
-    random, ordinary = np.log((counts + FALLBACK * single) / (counts.sum(2, keepdims=True) + FALLBACK))
+    pairs = (counts + single / single.sum(2, keepdims=True)) / (counts.sum(2, keepdims=True) + 1)
+    random, ordinary = np.log(pairs / 2 + single / single.sum(2, keepdims=True) / 2)
     return random - ordinary
 
 
