@@ -81,6 +81,8 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray | None:
         counts[label, pair // CHARACTERS, pair % CHARACTERS] += n
     if not counts[0].any():
         return None
+    # An identifier must not vouch for itself, so pairs that occur once do not count.
+    counts[1] = np.maximum(counts[1] - 1, 0)
     # Half of a pair's weight comes from how common its second character is at all.
     # That covers pairs never seen, and secrets of which no pattern knows: they are
     # counted as identifiers, where their characters stay rare.
