@@ -77,8 +77,8 @@ def count_tokens(
     tokenizer: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample_rows: int = 5_000,
-    max_common: int = 100_000,
+    sample_rows: int = 20_000,
+    max_common: int = 400_000,
 ) -> DataFrame:
     """Columns ``id_col``, ``n_bytes`` (UTF-8) and ``n_tokens``, one row per input row.
 
@@ -95,7 +95,7 @@ def count_tokens(
     piece_schema = "pretoken string, pieces bigint"
 
     common = (
-        texts.limit(sample_rows)
+        texts.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
         .mapInArrow(_frequencies(pattern, added, {}), split_schema)
         .select(F.inline("others"))
         .groupBy("pretoken")
