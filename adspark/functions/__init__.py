@@ -51,6 +51,11 @@ def format_date(c: str | Column) -> Column:
     return F.date_format(_col(c), "yyyy-MM-dd")
 
 
+def utc_day(c: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(c).cast("timestamp_ntz")))
+
+
 def micros_to_units(c: str | Column) -> Column:
     """Micros of a currency unit to units, exactly (six decimal places)."""
     return (_col(c).cast("decimal(20,0)") * F.lit(Decimal("0.000001"))).cast(MONEY)

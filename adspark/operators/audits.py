@@ -193,7 +193,7 @@ def report_run_audit(rows: DataFrame) -> DataFrame:
     """Per feed and UTC landing day: rows, valid rows, covered dates, distinct
     keys among valid rows and first and last landing times."""
     valid = F.col("date").isNotNull()
-    return rows.groupBy("feed", F.to_date("landed_at").alias("landing_day")).agg(
+    return rows.groupBy("feed", fn.utc_day("landed_at").alias("landing_day")).agg(
         F.count("*").alias("rows"),
         F.sum(valid.cast("long")).alias("valid_rows"),
         F.min("date").alias("min_date"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adspark import functions as fn
@@ -148,6 +148,41 @@ def source_daily_revenue_clean(orders: DataFrame) -> DataFrame:
     )
 
 
+def current_orders(orders: DataFrame) -> DataFrame:
+    """The dated orders as they stand, with their cleaned ``source``.
+
+    Of each order id's exported versions the latest counts; versions exported
+    together are ordered by amount, date, customer and source.  Rows without an
+    order id have no versions, so each different one is an order.
+    """
+    cleaned = orders.withColumn("source", fn.clean_source("utm_source"))
+    version = ["exported_at", "order_amount_rub", "order_date", "customer_id", "source"]
+    latest = (
+        cleaned.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(F.struct(*version)).alias("latest"))
+        .select("order_id", *(F.col("latest")[c].alias(c) for c in version))
+    )
+    single = orders.filter(F.col("order_id").isNull()).distinct().withColumn("source", fn.clean_source("utm_source"))
+    return latest.unionByName(single.select("order_id", *version)).filter(F.col("order_date").isNotNull())
+
+
+def net_revenue_daily(orders: DataFrame) -> DataFrame:
+    """Per day and source: orders, sales, returns (as a positive number) and what
+    is left of the sales.  A return counts on its own date."""
+    amount = F.col("order_amount_rub")
+
+    def total(rows: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, value)), F.lit(0)).cast(WIDE_RUB)
+
+    daily = current_orders(orders).groupBy(F.col("order_date").alias("date"), "source").agg(
+        F.count_if(amount.isNull() | (amount >= 0)).alias("orders"),
+        total(amount > 0, amount).alias("sales"),
+        total(amount < 0, -amount).alias("returns"),
+    )
+    return daily.withColumn("net_revenue", (F.col("sales") - F.col("returns")).cast(WIDE_RUB))
+
+
 def attribute_orders(orders: DataFrame, rules=None) -> DataFrame:
     """Each CRM row with the campaign tag it is attributed to."""
     return orders.select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from adspark.specs import WIDE_RUB
 
 # Profile columns the segments are built from.
-FEATURES = ("log_daily_spend", "ctr_pct", "conversion_rate", "roas", "log_cost_per_order")
+FEATURES = ("log_daily_spend", "ctr_pct", "conversion_rate", "roas", "log_orders_per_million")
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:
@@ -64,14 +64,14 @@ def campaign_profiles(ads: DataFrame, split_sales: DataFrame) -> DataFrame:
         _safe_ratio(F.col("revenue"), cost).alias("roas"),
         _safe_ratio(cost, F.col("orders")).alias("cost_per_order"),
         _signed_log(cost / F.col("active_days")).alias("log_daily_spend"),
-    ).withColumn("log_cost_per_order", _signed_log(F.col("cost_per_order")))
+    ).withColumn("log_orders_per_million", _signed_log(_safe_ratio(F.col("orders") * 1_000_000.0, cost)))
 
 
 def segment_campaigns(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
     """Adds ``segment`` (0 = highest mean return on spend) to campaign profiles.
 
     A missing ratio (no impressions, clicks, spend or orders) counts as 0 for
-    clustering, and features are standardized so none dominates by scale.
+    clustering, which is the worst value of each, and features are standardized so none dominates by scale.
     """
     # Fitting passes over the profiles many times (scaling, k-means
     # initialization, every iteration); a reliable checkpoint computes the

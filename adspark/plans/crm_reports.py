@@ -65,6 +65,12 @@ def dedupe_crm_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.dedupe_crm_orders(crm_orders(spark, data_dir))
 
 
+def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales, returns and net revenue per source, each order counted once
+    in its latest version."""
+    return O.net_revenue_daily(crm_orders(spark, data_dir))
+
+
 def attribute_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CRM row with the campaign tag it is attributed to."""
     return O.attribute_orders(crm_orders(spark, data_dir))

@@ -11,6 +11,7 @@ reports lack (device, ctr, placement).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import asdict, dataclass
 
@@ -35,6 +36,8 @@ LOAD_AS_OF = dt.date(2026, 1, 10)
 # Days an empty table's first load reaches back.
 BOOTSTRAP_DAYS = 30
 
+log = logging.getLogger(__name__)
+
 
 def high_water_mark(df: DataFrame, date_col: str = "date"):
     """The latest loaded date, or None for a table with no dated row."""
@@ -174,16 +177,22 @@ def reload_google_recent_days(spark: SparkSession, data_dir: str, as_of=LOAD_AS_
     return _load_job(spark, data_dir, "google", as_of, overlap_days)
 
 
-def run_loads(wh: Warehouse, spark: SparkSession, data_dir: str, as_of) -> list[LoadReport]:
+def run_loads(
+    wh: Warehouse, spark: SparkSession, data_dir: str, as_of, errors: dict[str, Exception] | None = None
+) -> list[LoadReport]:
     """Runs the Google, Yandex and Facebook loads in turn; a failed feed is
-    reported and the others still run."""
+    logged and reported, and the others still run.  ``errors`` receives what went
+    wrong, by feed."""
     reports = []
     for feed in FEEDS:
         start = end = None
         try:
             start, end = incremental_window(wh.latest_date(feed.table), as_of)
             reports.append(incremental_load(wh, spark, data_dir, feed, as_of))
-        except Exception:
+        except Exception as error:
+            log.exception("the load of feed %s failed", feed.feed)
+            if errors is not None:
+                errors[feed.feed] = error
             reports.append(LoadReport(feed.feed, start, end, None, None, None, None, "failed"))
     return reports
 
@@ -221,19 +230,18 @@ def next_load_windows(
 
 
 def nightly_refresh_into(wh: Warehouse, spark: SparkSession, data_dir: str, as_of, days: int = LOOKBACK_DAYS) -> list[LoadReport]:
-    """The nightly run: load the three feeds, then refresh normalized ads from
-    the earliest touched day, CRM sales and the mart for the last week.
+    """The nightly run: load the three feeds, then refresh the normalized ads of
+    the whole history, and CRM sales and the mart for the last week.
 
-    Stops before the refresh if any load failed.
+    Stops before the refresh if any load failed.  The next night then normalizes
+    what the others had loaded.
     """
-    reports = run_loads(wh, spark, data_dir, as_of)
-    failed = [r.feed for r in reports if r.status != "ok"]
-    if failed:
-        raise RuntimeError(f"feed loads failed: {failed}")
-    mart_start = as_date(as_of) - dt.timedelta(days=days)
-    since = min([mart_start] + [r.window_start for r in reports if r.candidates])
+    errors: dict[str, Exception] = {}
+    reports = run_loads(wh, spark, data_dir, as_of, errors)
+    if errors:
+        raise RuntimeError(f"feed loads failed: {errors}") from next(iter(errors.values()))
     feeds = {f.feed: wh.read(f.table) for f in FEEDS}
-    refresh_normalized_into(wh, feeds, since=since)
+    refresh_normalized_into(wh, feeds)
     refresh_crm_sales_into(wh, crm_orders(spark, data_dir), as_of, days)
     refresh_daily_mart_into(wh, as_of, days)
     return reports

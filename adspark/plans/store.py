@@ -15,6 +15,7 @@ Tables live under the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,6 +28,11 @@ from adspark.operators.merge import assert_unique, upsert_replace, upsert_update
 from adspark.specs import TableSpec
 
 
+# Marks in a staging folder: all rows are written; they replaced the table's.
+READY = "_READY"
+PUBLISHED = "_PUBLISHED"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -60,10 +66,12 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        """Whether a table was written (its folder holds a commit marker)."""
+        """Whether a table's folder holds data or a commit marker.  Clusters may
+        write no markers, so data alone counts."""
         fs = _FileSystem.of(self.spark, self.path(name))
         if fs is not None:
-            return fs.exists(self.path(name) + "/_SUCCESS")
+            names = fs.children(self.path(name)) if fs.exists(self.path(name)) else []
+            return any(n == "_SUCCESS" or not n.startswith(("_", ".")) for n in names)
         try:
             self.spark.read.parquet(self.path(name))
             return True
@@ -73,8 +81,10 @@ class Warehouse:
     def read(self, spec: TableSpec, dates: list | None = None) -> DataFrame:
         """The table's rows in spec column order; empty if it was never written.
 
-        With ``dates``, only those date partitions are listed and read.
+        With ``dates``, only those date partitions are listed and read.  A
+        publish that was interrupted is finished first.
         """
+        self.finish_publishing(spec)
         if not self.exists(spec.name):
             return self.spark.createDataFrame([], spec.schema)
         root = self.path(spec.name)
@@ -113,6 +123,7 @@ class Warehouse:
     def latest_date(self, spec: TableSpec):
         """The greatest non-null date partition of a table, from its folder
         names alone (no data is read); None for an empty table."""
+        self.finish_publishing(spec)
         if not self.exists(spec.name):
             return None
         folders = self._partition_folders(spec)
@@ -171,16 +182,13 @@ class Warehouse:
         """Merges ``batch`` into the table by ``key`` and persists it.
 
         ``mode="replace"`` replaces matched rows whole; ``mode="update"``
-        updates the batch's columns on every matched copy and keeps the rest,
-        and raises :class:`~adspark.operators.merge.DuplicateKeyError` if the
-        batch holds a key twice.
+        updates the batch's columns on every matched copy and keeps the rest.
+        A batch that holds a key twice is refused with
+        :class:`~adspark.operators.merge.DuplicateKeyError` before anything is
+        written.
         An empty batch writes nothing.  ``dates`` may name the batch's dates
         when the caller already knows them.
         """
-        if not self.exists(spec.name):
-            # First write into an empty table: nothing to merge with.
-            self._write(batch.select(*spec.columns), spec, self.path(spec.name), "overwrite")
-            return MergeResult(spec.name, dates or [], -1)
         if dates is None:
             dates = batch_dates(batch, spec.partition_by) if spec.partition_by else []
         if spec.partition_by and not dates:
@@ -191,12 +199,14 @@ class Warehouse:
             current = self.read(spec, dates).filter(date_in(spec.partition_by, dates))
         else:
             current = self.read(spec)
-        if mode == "replace":
+        if key or mode == "update":
+            assert_unique(batch, key)
+        if mode == "replace" and not key:
+            # Rows of a table without a key replace nothing.
+            merged = current.unionByName(batch.select(*spec.columns))
+        elif mode == "replace":
             merged = upsert_replace(current, batch.select(*spec.columns), key)
         elif mode == "update":
-            # Two batch rows for one key would update its copies twice over;
-            # such a batch is refused before anything is written.
-            assert_unique(batch, key)
             merged = upsert_update(current, batch, key, update_columns)
         else:
             raise ValueError(f"unknown merge mode {mode!r}")
@@ -217,13 +227,30 @@ class Warehouse:
     def publish(self, spec: TableSpec, rows: DataFrame) -> None:
         """Stages ``rows`` and then replaces the table's partitions they cover.
 
-        The staged copy is removed only after publishing succeeded; if
-        publishing fails it stays for inspection and the next run.
+        A complete stage is marked ready.  If publishing stops midway, the next
+        read or merge of the table publishes the stage again, which gives the
+        same table however far the first attempt came.
         """
         stage, staged = self.stage_batch(spec, rows)
+        fs = _FileSystem.of(self.spark, stage)
+        if fs is not None:
+            fs.touch(f"{stage}/{READY}")
         self._write(staged, spec, self.path(spec.name), "overwrite", dynamic=True)
         self._remove_own(stage)
 
+    def finish_publishing(self, spec: TableSpec) -> None:
+        """Publishes the table's stages that are ready but were not published."""
+        root = self.path("_staging")
+        fs = _FileSystem.of(self.spark, root)
+        if fs is None or not fs.exists(f"{root}/{spec.name}".rpartition("/")[0]):
+            return
+        folder, _, prefix = f"{root}/{spec.name}-".rpartition("/")
+        for stage in (f"{folder}/{n}" for n in fs.children(folder) if re.fullmatch(re.escape(prefix) + "[0-9a-f]{12}", n)):
+            if fs.exists(f"{stage}/{READY}") and not fs.exists(f"{stage}/{PUBLISHED}"):
+                staged = self.spark.read.schema(spec.schema).parquet(stage).select(*spec.columns)
+                self._write(staged, spec, self.path(spec.name), "overwrite", dynamic=True)
+                fs.touch(f"{stage}/{PUBLISHED}")
+
     def _write(self, rows: DataFrame, spec: TableSpec, path: str, mode: str, dynamic: bool = False) -> None:
         writer_rows = rows
         if spec.partition_by:
@@ -302,6 +329,9 @@ class _FileSystem:
     def children(self, path: str) -> list[str]:
         return [st.getPath().getName() for st in self._fs.listStatus(self._path(path))]
 
+    def touch(self, path: str) -> None:
+        self._fs.create(self._path(path)).close()
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
