@@ -44,12 +44,22 @@ SLICE_BITS = 20
 # processor's cache, which makes them about three times as fast.
 PIECE = 1 << 18
 
+# Texts that are taken apart together.
+GROUPED_TEXTS = 1_000
+
 # Snippets that are sorted together, save that equal leads are never parted.
 SORTED_SNIPPETS = 100_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def in_groups(batches: Batches) -> Batches:
+    """The batches in groups of few texts, which bounds the copies held at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), GROUPED_TEXTS):
+            yield batch.slice(start, GROUPED_TEXTS)
+
+
 def lead_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``LEAD`` bytes from each position on."""
     hashes, factor, width = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
@@ -108,7 +118,7 @@ def snippets(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _anchor_hashes(batches: Batches) -> Batches:
     """Each text's anchor hashes, once each."""
-    for batch in batches:
+    for batch in in_groups(batches):
         for _, text, _, _, _, _, hashes in snippets(batch.column("data").to_pylist()):
             order = np.lexsort((hashes, text))
             text, hashes = text[order], hashes[order]
@@ -145,7 +155,7 @@ def _candidates(repeated: Broadcast) -> Callable[[Batches], Batches]:
 
     def find(batches: Batches) -> Batches:
         bitmap = repeated.value
-        for batch in batches:
+        for batch in in_groups(batches):
             for data, text, at, first, end, anchor, hashes in snippets(batch.column("data").to_pylist()):
                 place = (hashes >> np.uint64(HASH_BITS - MAP_BITS)).astype(np.int64)
                 chosen = np.flatnonzero(bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
