@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adspark.operators import audits as A
 from adspark.operators import campaigns as K
+from adspark.operators import payback as P
 from adspark.operators.mart import daily_mart
 from adspark.plans.refresh import (
     LOOKBACK_DAYS,
@@ -118,6 +119,12 @@ def campaign_cost_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.campaign_cost_per_order(backfilled_mart(spark, data_dir))
 
 
+def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ad spend per platform against what the customers first won that
+    month brought in each later month."""
+    return P.acquisition_payback(crm_orders(spark, data_dir), window_normalized(spark, data_dir, days=None))
+
+
 def channel_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spend and traffic per platform next to the CRM's orders and revenue."""
     return K.channel_monthly_summary(normalized(spark, data_dir), crm_orders(spark, data_dir))
