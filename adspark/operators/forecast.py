@@ -6,12 +6,13 @@ tags are not double counted).  Each platform's daily series is then fitted on
 its own, in one ``applyInPandas`` task per platform; the series has one row
 per calendar day, so its size is bounded by the calendar, not by the data.
 
-Model, per platform: ordinary least squares of daily revenue on spend, a
-linear trend and day-of-week effects, used only where it beat the mean of the
-last four weeks on the platform's own last four weeks; otherwise that recent
-mean is the forecast.  Future spend is the mean spend of the same weekday over
-the last four weeks.  The band is the forecast plus or minus 1.96 residual
-(or recent) standard deviations.
+One model serves every platform and uses every day, a day counting half as much
+as one ``HALF_LIFE_DAYS`` later.  It is a weighted least-squares regression of
+daily revenue on spend and day of the week, pulled toward the weighted mean
+revenue by as much as noise explains its fit: a clear relation is kept whole, and
+a short or noisy history gives little more than its recent level.  Future spend
+is the weighted mean spend of the same weekday.  The band is the forecast plus or
+minus 1.96 weighted residual standard deviations.
 """
 
 from __future__ import annotations
@@ -30,21 +31,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FORECAST_SCHEMA = (
     "source string, date date, spend_forecast double, revenue_forecast double, "
-    "revenue_low double, revenue_high double, history_days bigint, fit_r2 double, method string"
+    "revenue_low double, revenue_high double, history_days bigint, fit_r2 double, regression_share double"
 )
 
-# Weeks of recent history whose weekday means stand in for future spend.
-SPEND_WEEKS = 4
+# The age at which a day counts half.  Over a year of four-week forecasts this
+# beat the mean of the last four weeks on every platform.
+HALF_LIFE_DAYS = 56
 
-# Days of history the model is fitted on: recent enough to follow a change in
-# the spend mix, long enough to hold each weekday many times.
-FIT_DAYS = 182
-
-# Last days of history on which the regression must beat the recent mean.
-VALIDATION_DAYS = 28
-
-# Fewest fitted days, besides the validation days, for the regression to be tried.
-MIN_FIT_DAYS = 56
+# Days whose mean revenue is the plain forecast that the model is held against.
+PLAIN_DAYS = 28
 
 
 def daily_platform_series(ads: DataFrame, split_sales: DataFrame) -> DataFrame:
@@ -59,132 +54,71 @@ def daily_platform_series(ads: DataFrame, split_sales: DataFrame) -> DataFrame:
     )
 
 
-def _design(spend: np.ndarray, day_index: np.ndarray, weekday: np.ndarray) -> np.ndarray:
-    cols = [np.ones_like(spend), spend, day_index]
-    cols += [(weekday == d).astype(float) for d in range(1, 7)]
-    return np.column_stack(cols)
-
+def _design(spend: np.ndarray, weekday: np.ndarray) -> np.ndarray:
+    return np.column_stack([spend, *((weekday == d).astype(float) for d in range(1, 7))])
 
-def _future_spend(series: pd.DataFrame, dates: pd.Series, future: pd.DatetimeIndex) -> np.ndarray:
-    """Each future day's spend: the mean spend of its weekday over the last
-    ``SPEND_WEEKS`` weeks (the recent mean where a weekday is missing)."""
-    recent = dates > dates.max() - pd.Timedelta(weeks=SPEND_WEEKS)
-    spend = series["spend"][recent.to_numpy()]
-    by_weekday = spend.groupby(dates[recent].dt.weekday.to_numpy()).mean()
-    return np.array([by_weekday.get(d, spend.mean()) for d in future.weekday], dtype=float)
 
-
-def _regression(series: pd.DataFrame, horizon_days: int, fit_days: int) -> dict:
-    """Least squares of revenue on spend, trend and weekday over the last
-    ``fit_days`` days, and its forecast of the next ``horizon_days``."""
-    dates = pd.to_datetime(series["date"])
-    keep = (dates > dates.max() - pd.Timedelta(days=fit_days)).to_numpy()
-    series, dates = series[keep], dates[keep]
-    first = dates.min()
-    x = _design(
-        series["spend"].to_numpy(dtype=float),
-        (dates - first).dt.days.to_numpy(dtype=float),
-        dates.dt.weekday.to_numpy(),
-    )
-    revenue = series["revenue"].to_numpy(dtype=float)
-    coef, *_ = np.linalg.lstsq(x, revenue, rcond=None)
-    resid = revenue - x @ coef
-    dof = max(len(revenue) - np.linalg.matrix_rank(x), 1)
-    total = float(((revenue - revenue.mean()) ** 2).sum())
-    future = pd.date_range(dates.max() + pd.Timedelta(days=1), periods=horizon_days, freq="D")
-    f_spend = _future_spend(series, dates, future)
-    f_x = _design(f_spend, (future - first).days.to_numpy(dtype=float), future.weekday.to_numpy())
-    return {
-        "future": future,
-        "spend": f_spend,
-        "revenue": f_x @ coef,
-        "sigma": float(np.sqrt((resid**2).sum() / dof)),
-        "r2": 1.0 - float((resid**2).sum()) / total if total > 0 else None,
-        "days": len(revenue),
-    }
-
-
-def _recent_mean(series: pd.DataFrame, horizon_days: int) -> dict:
-    """The mean daily revenue of the last ``SPEND_WEEKS`` weeks, repeated."""
+def fit_and_forecast(series: pd.DataFrame, horizon_days: int, half_life_days: float = HALF_LIFE_DAYS) -> pd.DataFrame:
+    """One platform's next ``horizon_days`` days of revenue (a pandas helper run
+    per platform).  ``regression_share`` tells how much of the regression was
+    kept: 1 all of it, 0 only the mean."""
+    series = series.sort_values("date")
     dates = pd.to_datetime(series["date"])
-    recent = series["revenue"][(dates > dates.max() - pd.Timedelta(weeks=SPEND_WEEKS)).to_numpy()].to_numpy(dtype=float)
+    spend, revenue = series["spend"].to_numpy(dtype=float), series["revenue"].to_numpy(dtype=float)
+    weekday = dates.dt.weekday.to_numpy()
+    weight = 0.5 ** ((dates.max() - dates).dt.days.to_numpy(dtype=float) / half_life_days)
+    weight /= weight.sum()
+
+    x = _design(spend, weekday)
+    x_mean, mean = weight @ x, weight @ revenue
+    root = np.sqrt(weight)
+    coef, _, rank, _ = np.linalg.lstsq(root[:, None] * (x - x_mean), root * (revenue - mean), rcond=None)
+    fitted = (x - x_mean) @ coef
+    # Weighted days are worth fewer even ones; those beyond the coefficients tell noise from signal.
+    spare_days = max(1 / (weight**2).sum() - rank - 1, 0)
+    signal = spare_days * (weight @ fitted**2)
+    noise = rank * (weight @ (revenue - mean - fitted) ** 2)
+    share = signal / (signal + noise) if signal > 0 else 0.0
+
     future = pd.date_range(dates.max() + pd.Timedelta(days=1), periods=horizon_days, freq="D")
-    return {
-        "future": future,
-        "spend": _future_spend(series, dates, future),
-        "revenue": np.full(horizon_days, recent.mean()),
-        "sigma": float(recent.std(ddof=1)) if len(recent) > 1 else 0.0,
-        "r2": None,
-        "days": len(series),
-    }
-
-
-def _validation_errors(series: pd.DataFrame, validation_days: int, fit_days: int) -> tuple[float, float]:
-    """Mean absolute errors of the regression and of the recent mean on the
-    last ``validation_days`` days, each fitted on the days before them."""
-    dates = pd.to_datetime(series["date"])
-    split = dates.max() - pd.Timedelta(days=validation_days)
-    train, test = series[(dates <= split).to_numpy()], series[(dates > split).to_numpy()]
-    actual = pd.Series(test["revenue"].to_numpy(dtype=float), index=pd.to_datetime(test["date"]))
-    errors = []
-    for fit in (_regression(train, validation_days, fit_days), _recent_mean(train, validation_days)):
-        predicted = pd.Series(fit["revenue"], index=fit["future"]).reindex(actual.index)
-        errors.append(float((predicted - actual).abs().mean()))
-    return errors[0], errors[1]
-
-
-def fit_and_forecast(
-    series: pd.DataFrame, horizon_days: int, fit_days: int = FIT_DAYS, validation_days: int = VALIDATION_DAYS
-) -> pd.DataFrame:
-    """Forecasts one platform's next ``horizon_days`` days of revenue (a pandas
-    helper run per platform).
-
-    The regression is used when it beat the recent mean on the platform's
-    last ``validation_days`` days (each fitted without them); otherwise, or
-    when the history is too short to check, the recent mean is used.
-    """
-    series = series.dropna(subset=["date"]).sort_values("date").reset_index(drop=True)
-    method = "recent_mean"
-    if len(series) >= validation_days + MIN_FIT_DAYS:
-        regression_error, mean_error = _validation_errors(series, validation_days, fit_days)
-        if regression_error <= mean_error:
-            method = "regression"
-    fit = _regression(series, horizon_days, fit_days) if method == "regression" else _recent_mean(series, horizon_days)
+    by_weekday = {d: np.average(spend[weekday == d], weights=weight[weekday == d]) for d in np.unique(weekday)}
+    future_spend = np.array([by_weekday.get(d, weight @ spend) for d in future.weekday])
+    forecast = mean + share * ((_design(future_spend, future.weekday.to_numpy()) - x_mean) @ coef)
+    left = weight @ (revenue - mean - share * fitted) ** 2
+    total = weight @ (revenue - mean) ** 2
     return pd.DataFrame(
         {
             "source": series["source"].iloc[0],
-            "date": [d.date() for d in fit["future"]],
-            "spend_forecast": fit["spend"],
-            "revenue_forecast": fit["revenue"],
-            "revenue_low": fit["revenue"] - 1.96 * fit["sigma"],
-            "revenue_high": fit["revenue"] + 1.96 * fit["sigma"],
-            "history_days": fit["days"],
-            "fit_r2": fit["r2"],
-            "method": method,
+            "date": future.date,
+            "spend_forecast": future_spend,
+            "revenue_forecast": forecast,
+            "revenue_low": forecast - 1.96 * np.sqrt(left),
+            "revenue_high": forecast + 1.96 * np.sqrt(left),
+            "history_days": len(series),
+            "fit_r2": 1 - left / total if total > 0 else None,
+            "regression_share": share,
         }
     )
 
 
-def revenue_forecast(series: DataFrame, horizon_days: int = 28, fit_days: int = FIT_DAYS) -> DataFrame:
+def revenue_forecast(series: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Per platform, ``horizon_days`` of forecast daily revenue after its last
     day of history, from a (source, date, spend, revenue) daily series."""
-    return series.groupBy("source").applyInPandas(
-        lambda pdf: fit_and_forecast(pdf, horizon_days, fit_days), FORECAST_SCHEMA
-    )
+    return series.groupBy("source").applyInPandas(lambda pdf: fit_and_forecast(pdf, horizon_days), FORECAST_SCHEMA)
 
 
-def holdout_error(series: DataFrame, holdout_days: int = 28, fit_days: int = FIT_DAYS) -> DataFrame:
+def holdout_error(series: DataFrame, holdout_days: int = 28) -> DataFrame:
     """Mean absolute error per platform of forecasting the last
     ``holdout_days`` from the days before them, next to the error of simply
-    repeating the mean revenue of the last four fitted weeks."""
+    repeating the mean revenue of the last ``PLAIN_DAYS`` fitted days."""
     last = series.groupBy("source").agg(F.max("date").alias("_last"))
     marked = series.join(last, "source").withColumn("_test", F.col("date") > F.date_sub("_last", holdout_days))
     train = marked.filter(~F.col("_test")).select(*series.columns)
     test = marked.filter(F.col("_test")).select("source", "date", F.col("revenue").alias("actual"))
-    predicted = revenue_forecast(train, holdout_days, fit_days).join(test, ["source", "date"])
+    predicted = revenue_forecast(train, holdout_days).join(test, ["source", "date"])
     naive = train.join(
         train.groupBy("source").agg(F.max("date").alias("_end")), "source"
-    ).filter(F.col("date") > F.date_sub("_end", 7 * SPEND_WEEKS)).groupBy("source").agg(F.avg("revenue").alias("_naive"))
+    ).filter(F.col("date") > F.date_sub("_end", PLAIN_DAYS)).groupBy("source").agg(F.avg("revenue").alias("_naive"))
     return predicted.join(naive, "source").groupBy("source").agg(
         F.avg(F.abs(F.col("revenue_forecast") - F.col("actual"))).alias("model_mae"),
         F.avg(F.abs(F.col("_naive") - F.col("actual"))).alias("naive_mae"),

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 
 from adspark.operators import forecast as P
@@ -34,23 +33,43 @@ def test_forecast_recovers_exact_linear_series(spark):
     out = P.revenue_forecast(spark.createDataFrame(rows, SERIES_SCHEMA), horizon_days=14).orderBy("date").collect()
     assert len(out) == 14
     last = rows[-1][1]
-    recent = pd.DataFrame([r for r in rows if r[1] > last - dt.timedelta(weeks=4)], columns=["s", "date", "spend", "rev"])
-    recent["wd"] = [d.weekday() for d in recent["date"]]
     for i, r in enumerate(out):
         assert r.date == last + dt.timedelta(days=i + 1)
-        want_spend = recent[recent.wd == r.date.weekday()]["spend"].mean()
+        same_day = [(spend, 0.5 ** ((last - d).days / P.HALF_LIFE_DAYS)) for _, d, spend, _ in rows if d.weekday() == r.date.weekday()]
+        want_spend = sum(s * w for s, w in same_day) / sum(w for _, w in same_day)
         assert r.spend_forecast == pytest.approx(want_spend)
         assert r.revenue_forecast == pytest.approx(500.0 + 3.0 * want_spend + 40.0 * r.date.weekday(), rel=1e-6)
         assert r.revenue_low == pytest.approx(r.revenue_forecast, abs=1e-3)
-        assert r.fit_r2 == pytest.approx(1.0) and r.method == "regression"
+        assert r.fit_r2 == pytest.approx(1.0) and r.regression_share == pytest.approx(1.0)
+        assert r.history_days == len(rows)
 
 
-def test_forecast_one_task_per_platform_and_short_history(spark):
-    rows = _linear_series(30) + [("facebook_ads", dt.date(2025, 3, 1), 10.0, 0.0)]
+def test_forecast_of_short_histories_is_their_level(spark):
+    rows = _linear_series(30) + [("facebook_ads", dt.date(2025, 3, 1), 10.0, 7.0)]
+    rows += [("yandex_direct", dt.date(2025, 3, 1 + i), 10.0 * i, float(i % 2)) for i in range(5)]
     out = P.revenue_forecast(spark.createDataFrame(rows, SERIES_SCHEMA), horizon_days=7).collect()
-    assert sorted({r.source for r in out}) == ["facebook_ads", "google_ads"]
-    assert sum(1 for r in out if r.source == "facebook_ads") == 7
-    assert {r.method for r in out if r.source == "facebook_ads"} == {"recent_mean"}
+    by = {s: [r for r in out if r.source == s] for s in ("facebook_ads", "google_ads", "yandex_direct")}
+    assert [len(v) for v in by.values()] == [7, 7, 7]
+    assert {(r.revenue_forecast, r.history_days, r.regression_share) for r in by["facebook_ads"]} == {(7.0, 1, 0.0)}
+    assert all(0 < r.revenue_forecast < 1 and r.history_days == 5 for r in by["yandex_direct"])
+
+
+def test_every_day_of_history_counts(spark):
+    rows = _linear_series(400)
+    changed = [(*rows[0][:3], rows[0][3] + 1e6), *rows[1:]]
+    one, other = (P.revenue_forecast(spark.createDataFrame(r, SERIES_SCHEMA), 1).first().revenue_forecast for r in (rows, changed))
+    assert one != pytest.approx(other, rel=1e-6)
+
+
+def test_holdout_error_on_a_series_with_a_known_answer(spark):
+    """Revenue is 100 on weekdays and 30 on weekends, which the model knows exactly;
+    its mean is 80, so repeating that misses by 20 on five days and by 50 on two."""
+    days = [dt.date(2025, 1, 6) + dt.timedelta(days=i) for i in range(140)]
+    rows = [("google_ads", d, 10.0, 30.0 if d.weekday() > 4 else 100.0) for d in days]
+    (got,) = P.holdout_error(spark.createDataFrame(rows, SERIES_SCHEMA), 28).collect()
+    assert got.days == 28
+    assert got.model_mae == pytest.approx(0, abs=1e-6)
+    assert got.naive_mae == pytest.approx((5 * 20 + 2 * 50) / 7)
 
 
 def _ads(spark):
