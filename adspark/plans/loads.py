@@ -133,11 +133,22 @@ def load_feed(
     return LoadReport(feed.feed, start, end, counts["candidates"], counts["candidates"] - updated, updated, rejected, "ok")
 
 
-def incremental_load(wh: Warehouse, spark: SparkSession, data_dir: str, feed: FeedSpec, as_of, overlap_days: int = 0) -> LoadReport:
+def known_by(rows: DataFrame, column: str, day) -> DataFrame:
+    """Rows that had arrived by the end of a UTC day; all rows if it is None."""
+    if day is None:
+        return rows
+    end = dt.datetime.combine(as_date(day) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return rows.filter(F.col(column) < F.lit(end))
+
+
+def incremental_load(
+    wh: Warehouse, spark: SparkSession, data_dir: str, feed: FeedSpec, as_of, overlap_days: int = 0, seen_on=None
+) -> LoadReport:
     """One feed's scheduled load: its landed table in ``data_dir`` is read
     under the declared schema and loaded into ``wh`` after the target's latest
-    date, through ``as_of``."""
-    return load_feed(wh, feed, read_raw(spark, data_dir, feed.landed.name), as_of, overlap_days)
+    date, through ``as_of``.  With ``seen_on``, rows landed later are left out."""
+    landed = known_by(read_raw(spark, data_dir, feed.landed.name), "landed_at", seen_on)
+    return load_feed(wh, feed, landed, as_of, overlap_days)
 
 
 def import_feed(wh: Warehouse, spark: SparkSession, data_dir: str, feed: FeedSpec) -> None:
@@ -178,7 +189,7 @@ def reload_google_recent_days(spark: SparkSession, data_dir: str, as_of=LOAD_AS_
 
 
 def run_loads(
-    wh: Warehouse, spark: SparkSession, data_dir: str, as_of, errors: dict[str, Exception] | None = None
+    wh: Warehouse, spark: SparkSession, data_dir: str, as_of, errors: dict[str, Exception] | None = None, seen_on=None
 ) -> list[LoadReport]:
     """Runs the Google, Yandex and Facebook loads in turn; a failed feed is
     logged and reported, and the others still run.  ``errors`` receives what went
@@ -188,7 +199,7 @@ def run_loads(
         start = end = None
         try:
             start, end = incremental_window(wh.latest_date(feed.table), as_of)
-            reports.append(incremental_load(wh, spark, data_dir, feed, as_of))
+            reports.append(incremental_load(wh, spark, data_dir, feed, as_of, seen_on=seen_on))
         except Exception as error:
             log.exception("the load of feed %s failed", feed.feed)
             if errors is not None:
@@ -229,6 +240,15 @@ def next_load_windows(
     )
 
 
+def refresh_derived_into(wh: Warehouse, orders: DataFrame, as_of, days: int | None, since=None) -> None:
+    """Refreshes the three derived tables from the loaded feeds: normalized ads of
+    the dates from ``since`` on (all dates if None), CRM sales and the mart of the
+    last ``days`` days (all dates if None)."""
+    refresh_normalized_into(wh, {f.feed: wh.read(f.table) for f in FEEDS}, since)
+    refresh_crm_sales_into(wh, orders, as_of, days)
+    refresh_daily_mart_into(wh, as_of, days)
+
+
 def nightly_refresh_into(wh: Warehouse, spark: SparkSession, data_dir: str, as_of, days: int = LOOKBACK_DAYS) -> list[LoadReport]:
     """The nightly run: load the three feeds, then refresh the normalized ads of
     the whole history, and CRM sales and the mart for the last week.
@@ -240,10 +260,7 @@ def nightly_refresh_into(wh: Warehouse, spark: SparkSession, data_dir: str, as_o
     reports = run_loads(wh, spark, data_dir, as_of, errors)
     if errors:
         raise RuntimeError(f"feed loads failed: {errors}") from next(iter(errors.values()))
-    feeds = {f.feed: wh.read(f.table) for f in FEEDS}
-    refresh_normalized_into(wh, feeds)
-    refresh_crm_sales_into(wh, crm_orders(spark, data_dir), as_of, days)
-    refresh_daily_mart_into(wh, as_of, days)
+    refresh_derived_into(wh, crm_orders(spark, data_dir), as_of, days)
     return reports
 
 
