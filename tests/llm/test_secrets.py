@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,25 @@ def test_model_finds_random_strings_and_leaves_words(spark):
     assert all([kind for kind, *_ in spans[i]] == ["assign"] for i, _ in labelled)
 
 
+def test_model_knows_keys_that_the_patterns_of_a_corpus_lack(spark):
+    # All credentials here are made up; the patterns find only the hex strings.
+    letters = string.ascii_letters + string.digits
+    hexes = [(i, f"{PROSE} {random.Random(i).getrandbits(128):032x} {identifier(i)}") for i in range(50)]
+    forms = [("", 20), ("", 40), ("ghp_", 36), ("sk_live_", 24)] * 25
+    keys = [prefix + "".join(random.Random(i).choices(letters, k=n)) for i, (prefix, n) in enumerate(forms)]
+    others = ["-" * 16, "=" * 40 + "Results", "2024-01-15T10-20-30", "/usr/local/share/images/river", "getUserNameFromDatabase", "4929348385146306"]
+    docs = documents(spark, [*hexes, *((100 + i, f"see {s} there") for i, s in enumerate([*keys, *others]))])
+    spans = found(docs, secrets.train(docs))
+    assert sum(spans[100 + i] == [("random", 4, 4 + len(k))] for i, k in enumerate(keys)) >= 95
+    assert all(spans[200 + i] == [] for i in range(len(others)))
+
+
+def test_model_needs_no_pattern_match(spark):
+    # The key is made up.
+    docs = documents(spark, [(1, PROSE), (2, f"see {made_up(40, 7)} there")])
+    assert found(docs, secrets.train(docs)) == {1: [], 2: [("random", 4, 44)]}
+
+
 def test_redaction_joins_overlapping_spans(spark):
     docs = documents(spark, [(1, "a token=" + "0123456789abcdef" * 2 + " b"), (2, None), (3, "plain")])
     out = docs.select("doc_id", secrets.redacted(F.col("text"), secrets.secret_spans(F.col("text"), None)))
