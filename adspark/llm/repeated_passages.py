@@ -16,6 +16,8 @@ Snippets are range-partitioned by the bytes that lead at their anchor, with
 splitters that Spark samples; equal strings therefore meet in one partition and
 no comparison crosses a boundary.  Within a partition their strings are sorted
 by multikey quicksort, eight bytes at a time, going on only where strings tie.
+Where a frequent phrase leads too many snippets to hold at once, their single
+strings are shuffled by their whole content instead.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm.shared import table
+from adspark.llm.shared import saved, table
 
 LENGTH = 50
 LEAD = 16
@@ -47,7 +49,7 @@ PIECE = 1 << 18
 # Texts that are taken apart together.
 GROUPED_TEXTS = 1_000
 
-# Snippets that are sorted together, save that equal leads are never parted.
+# Snippets that are sorted together.  If one lead has more, they are passed on.
 SORTED_SNIPPETS = 100_000
 
 Batches = Iterator[pa.RecordBatch]
@@ -227,29 +229,63 @@ def _earlier(snippet: list[bytes], first_id: np.ndarray) -> list[list[dict]]:
     return ranges
 
 
-def _compare(batches: Batches) -> Batches:
-    """Compares the sorted snippets of a partition, a group of leads at a time."""
+def _compare(limit: int) -> Callable[[Batches], Batches]:
+    """Compares the sorted snippets of a partition, a group of leads at a time.  The
+    snippets of a lead that has ``limit`` or more are returned uncompared."""
+    kept = ("snippet_hash", "lead_hash", "first_id", "last_id")
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+    def result(rows: pa.Table, earlier: pa.Array, snippet: pa.Array) -> pa.RecordBatch:
+        columns = [*(rows.column(c).combine_chunks() for c in kept), earlier, snippet]
+        return pa.RecordBatch.from_arrays(columns, [*kept, "earlier", "snippet"])
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         ranges = _earlier(rows.column("snippet").to_pylist(), rows.column("first_id").to_numpy())
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.RecordBatch.from_arrays(
-            [*(rows.column(c).combine_chunks() for c in ("snippet_hash", "lead_hash", "first_id", "last_id")), pa.array(ranges, kind)],
-            ["snippet_hash", "lead_hash", "first_id", "last_id", "earlier"],
-        )
-
-    waiting: pa.Table | None = None
-    for batch in batches:
-        part = pa.Table.from_batches([batch])
-        waiting = part if waiting is None else pa.concat_tables([waiting, part])
-        if len(waiting) >= SORTED_SNIPPETS:
-            lead = waiting.column("lead_hash").to_numpy()
-            same = np.flatnonzero(lead != lead[-1])
-            if len(same):
-                yield compared(waiting.slice(0, same[-1] + 1))
-                waiting = waiting.slice(same[-1] + 1)
-    if waiting is not None and len(waiting):
-        yield compared(waiting)
+        return result(rows, pa.array(ranges, kind), pa.nulls(len(rows), pa.binary()))
+
+    def passed_on(rows: pa.Table) -> pa.RecordBatch:
+        return result(rows, pa.nulls(len(rows), kind), rows.column("snippet").combine_chunks())
+
+    def compare(batches: Batches) -> Batches:
+        waiting: pa.Table | None = None
+        frequent = None
+        for batch in batches:
+            part = pa.Table.from_batches([batch])
+            if frequent is not None and len(part):
+                others = np.flatnonzero(part.column("lead_hash").to_numpy() != frequent)
+                more = int(others[0]) if len(others) else len(part)
+                if more:
+                    yield passed_on(part.slice(0, more))
+                    part = part.slice(more)
+                if len(part):
+                    frequent = None
+            waiting = part if waiting is None else pa.concat_tables([waiting, part])
+            if len(waiting) >= limit:
+                lead = waiting.column("lead_hash").to_numpy()
+                others = np.flatnonzero(lead != lead[-1])
+                if len(others):
+                    yield compared(waiting.slice(0, others[-1] + 1))
+                    waiting = waiting.slice(others[-1] + 1)
+                if len(waiting) >= limit:
+                    yield passed_on(waiting)
+                    waiting, frequent = None, lead[-1]
+        if waiting is not None and len(waiting):
+            yield compared(waiting)
+
+    return compare
+
+
+def _by_content(snippets: DataFrame) -> DataFrame:
+    """Verdicts on snippets that were passed on: every string meets its equals in a
+    shuffle, and an aggregation finds the first document that holds it."""
+    places = F.sequence(F.lit(0), F.octet_length("snippet") - LENGTH)
+    strings = snippets.select(
+        "snippet_hash", "lead_hash", "first_id", "last_id",
+        F.posexplode(F.transform(places, lambda p: F.substring(F.col("snippet"), p + 1, F.lit(LENGTH)))).alias("start", "string"),
+    )
+    least = strings.groupBy("string").agg(F.min("first_id").alias("least"))
+    found = F.when(F.col("least") < F.col("first_id"), F.struct("start", (F.col("start") + LENGTH).alias("end")))
+    return strings.join(least, "string").groupBy("snippet_hash", "lead_hash", "first_id", "last_id").agg(F.collect_list(found).alias("earlier"))
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
@@ -271,8 +307,12 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     distinct = combined.repartitionByRange("lead").groupBy(*copies).agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     ordered = distinct.sortWithinPartitions("lead")
     verdicts = ordered.select("snippet", "snippet_hash", "lead_hash", "first_id", "last_id").mapInArrow(
-        _compare, f"snippet_hash bigint, lead_hash bigint, first_id {id_type}, last_id {id_type}, earlier array<struct<start: int, end: int>>"
+        _compare(SORTED_SNIPPETS),
+        f"snippet_hash bigint, lead_hash bigint, first_id {id_type}, last_id {id_type}, earlier array<struct<start: int, end: int>>, snippet binary",
     )
+    needed = F.col("snippet").isNotNull() | (F.col("last_id") > F.col("first_id")) | (F.size("earlier") > 0)
+    verdicts = saved(verdicts.filter(needed), "snippet-verdicts")
+    verdicts = verdicts.filter("snippet is null").drop("snippet").unionByName(_by_content(verdicts.filter("snippet is not null")))
     verdicts = verdicts.filter((F.col("last_id") > F.col("first_id")) | (F.size("earlier") > 0)).drop("last_id")
 
     places = keyed.select("snippet_hash", "lead_hash", "id", "text_hash", "at", F.octet_length("snippet").alias("length"))

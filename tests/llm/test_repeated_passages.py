@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from adspark.llm import repeated_passages
 from tests.llm.conftest import ODD_TEXTS, documents
 
@@ -52,3 +54,34 @@ def test_texts_longer_than_a_piece_lose_nothing(spark, monkeypatch):
     texts = [b"".join(random.Random(s).choices([b"a", b"b", b"c"], k=700)) for s in (1, 2)]
     found = {p for _, text, at, first, end, *_ in repeated_passages.snippets(texts) for t, a, n in zip(text, at, end - first) for p in ((t, a + k) for k in range(n - 49))}
     assert found == {(t, p) for t in range(2) for p in range(651)}
+
+
+def test_a_phrase_in_very_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SORTED_SNIPPETS", 20)
+    passed_on, by_content = [], repeated_passages._by_content
+    monkeypatch.setattr(repeated_passages, "_by_content", lambda rows: passed_on.append(rows.count()) or by_content(rows))
+    rng = random.Random(3)
+    phrase = "nobody in the village remembered who had built it"
+    texts = [(i, "".join(rng.choices("abc", k=60)) + phrase + "".join(rng.choices("ab", k=3)) + "".join(rng.choices("xyz", k=60))) for i in range(200)]
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, 10)
+    try:
+        assert remaining(documents(spark, texts)) == expected(texts)
+    finally:
+        spark.conf.set(rows, before)
+    assert passed_on[0] >= 20
+
+
+def test_snippets_of_one_lead_are_not_all_held():
+    taken = []
+
+    def batches():
+        for i in range(10):
+            taken.append(i)
+            columns = {"snippet": [b"%050d" % i] * 10, "snippet_hash": [i] * 10, "lead_hash": [7] * 10, "first_id": [i] * 10, "last_id": [i] * 10}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    out = repeated_passages._compare(20)(batches())
+    assert len(next(out)) == 20 and len(taken) == 2
+    assert sum(map(len, out)) == 80
