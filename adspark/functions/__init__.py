@@ -19,19 +19,13 @@ USD_RUB = 90
 # Paid traffic sources whose orders can be attributed to an ad campaign.
 PAID_SOURCES = ("google", "yandex", "facebook")
 
-# Product-category keywords and the campaign suffix they attribute to, in
-# matching order: the first keyword contained in the category wins.
-CATEGORY_RULES = (("solar", "solar"), ("smart", "smarthome"), ("heating", "heating"))
-
-# Brand prefix of the retailer's campaign tags (``<brand>_solar`` and so on).
-DEFAULT_BRAND = "brightnest"
+# Product-category keywords and the campaign tag they attribute to, in matching
+# order: the first keyword contained in the category wins.
+CATEGORY_RULES = (("solar", "brightnest_solar"), ("smart", "brightnest_smarthome"), ("heating", "brightnest_heating"))
 
 # Traffic medium implied by each source.
 SOURCE_MEDIUMS = (("google", "cpc"), ("yandex", "cpc"), ("facebook", "paid_social"))
 
-# Sources that carry no campaign tag.
-UNTAGGED_SOURCES = ("direct", "organic")
-
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -108,24 +102,6 @@ def medium_for_source(c: str | Column) -> Column:
     return out
 
 
-def default_campaign_tag(c: str | Column) -> Column:
-    """``<source>_campaign`` for tagged sources; null for direct, organic and null."""
-    c = _col(c)
-    return F.when(~c.isin(*UNTAGGED_SOURCES), F.concat(c, F.lit("_campaign")))
-
-
-def crm_identifiers(order_date: str | Column, seq: str | Column, customer_no: str | Column) -> tuple[Column, Column]:
-    """``ORD_<yyyyMMdd>_<seq>`` and ``CUST_<n>`` identifiers."""
-    order_id = F.concat(F.lit("ORD_"), F.date_format(_col(order_date), "yyyyMMdd"), F.lit("_"), _col(seq).cast("string"))
-    customer_id = F.concat(F.lit("CUST_"), _col(customer_no).cast("string"))
-    return order_id, customer_id
-
-
-def campaign_rules(brand: str = DEFAULT_BRAND) -> tuple[tuple[str, str], ...]:
-    """(category keyword, campaign tag) pairs for a brand, in matching order."""
-    return tuple((keyword, f"{brand}_{suffix}") for keyword, suffix in CATEGORY_RULES)
-
-
 def attributed_campaign(
     category: str | Column = "product_category",
     source: str | Column = "utm_source",
@@ -138,7 +114,7 @@ def attributed_campaign(
     spaces matter) are attributed.  The first rule whose keyword the product
     category contains, ignoring ASCII case, gives the tag; otherwise null.
     """
-    rules = campaign_rules() if rules is None else rules
+    rules = CATEGORY_RULES if rules is None else rules
     cat = _col(category)
     paid = _col(source).isin(*paid_sources)
     out = None

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Tells the new keys among merged rows.
+INSERTED = "_inserted"
+
+
 class DuplicateKeyError(ValueError):
     """A batch holds a key more than once."""
 
@@ -48,10 +52,25 @@ def duplicate_keys(df: DataFrame, key) -> DataFrame:
     return df.groupBy(*key).count().filter(F.col("count") > 1)
 
 
-def assert_unique(df: DataFrame, key) -> None:
-    """Raises :class:`DuplicateKeyError` if any key occurs twice."""
-    if not duplicate_keys(df, key).isEmpty():
-        raise DuplicateKeyError(f"batch holds duplicate keys on {list(key)}")
+def merge_update(target: DataFrame, batch: DataFrame, key, update_columns: list[str] | None = None) -> DataFrame:
+    """:func:`upsert_update` with a further column, ``INSERTED``, that tells new
+    keys from rows the target already had.  Both sides are read once."""
+    key = list(key)
+    update_columns = [c for c in (update_columns or batch.columns) if c not in key]
+    held = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_held"))
+    given = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_given"))
+    on = null_safe_on(held, given, [f"_t_{k}" for k in key], [f"_b_{k}" for k in key])
+
+    def value(c: str) -> Column:
+        if c in key:
+            return F.when(F.col("_held"), F.col(f"_t_{c}")).otherwise(F.col(f"_b_{c}"))
+        if c in update_columns:
+            return F.when(F.col("_given"), F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}"))
+        new = F.col(f"_b_{c}") if c in batch.columns else F.lit(None).cast(target.schema[c].dataType)
+        return F.when(F.col("_held"), F.col(f"_t_{c}")).otherwise(new)
+
+    merged = held.join(given, on, "full_outer")
+    return merged.select(*[value(c).alias(c) for c in target.columns], F.col("_held").isNull().alias(INSERTED))
 
 
 def upsert_update(target: DataFrame, batch: DataFrame, key, update_columns: list[str] | None = None) -> DataFrame:
@@ -63,31 +82,7 @@ def upsert_update(target: DataFrame, batch: DataFrame, key, update_columns: list
     the batch keep their old values.  Other target rows are unchanged.
     ``batch`` must hold each key once.
     """
-    key = list(key)
-    update_columns = [c for c in (update_columns or batch.columns) if c not in key]
-    b = batch.select(
-        *[F.col(k).alias(f"_bk_{i}") for i, k in enumerate(key)],
-        *[F.col(c).alias(f"_bv_{c}") for c in update_columns],
-        F.lit(True).alias("_matched"),
-    )
-    on = null_safe_on(target, b, key, [f"_bk_{i}" for i in range(len(key))])
-    updated = target.join(b, on, "left").select(
-        *[
-            F.when(F.col("_matched"), F.col(f"_bv_{c}")).otherwise(target[c]).alias(c)
-            if c in update_columns
-            else target[c]
-            for c in target.columns
-        ]
-    )
-    target_keys = target.select(*key).distinct()
-    fresh = batch.join(target_keys, null_safe_on(batch, target_keys, key, key), "left_anti")
-    fresh = fresh.select(
-        *[
-            (F.col(c) if c in batch.columns else F.lit(None).cast(target.schema[c].dataType)).alias(c)
-            for c in target.columns
-        ]
-    )
-    return updated.unionByName(fresh)
+    return merge_update(target, batch, key, update_columns).drop(INSERTED)
 
 
 def upsert_replace(target: DataFrame, batch: DataFrame, key) -> DataFrame:
@@ -98,14 +93,3 @@ def upsert_replace(target: DataFrame, batch: DataFrame, key) -> DataFrame:
     batch_keys = batch.select(*key)
     kept = target.join(batch_keys, null_safe_on(target, batch_keys, key, key), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
-
-
-def key_presence(batch: DataFrame, target: DataFrame, key) -> DataFrame:
-    """The batch's keys with a flag telling whether the target already holds them."""
-    key = list(key)
-    target_keys = target.select(*[F.col(k).alias(f"_tk_{i}") for i, k in enumerate(key)]).distinct()
-    target_keys = target_keys.withColumn("_present", F.lit(True))
-    on = null_safe_on(batch, target_keys, key, [f"_tk_{i}" for i in range(len(key))])
-    return batch.select(*key).join(target_keys, on, "left").select(
-        *key, F.coalesce(F.col("_present"), F.lit(False)).alias("present")
-    )

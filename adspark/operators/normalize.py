@@ -35,18 +35,6 @@ def normalize_feed(df: DataFrame, feed: FeedSpec, usd_rub=fn.USD_RUB) -> DataFra
     )
 
 
-def normalize_google(df: DataFrame, usd_rub=fn.USD_RUB) -> DataFrame:
-    return normalize_feed(df, GOOGLE, usd_rub)
-
-
-def normalize_yandex(df: DataFrame) -> DataFrame:
-    return normalize_feed(df, YANDEX)
-
-
-def normalize_facebook(df: DataFrame, usd_rub=fn.USD_RUB) -> DataFrame:
-    return normalize_feed(df, FACEBOOK, usd_rub)
-
-
 def union_ad_feeds(*normalized: DataFrame) -> DataFrame:
     """``UNION ALL`` of normalized feeds, matched by column name."""
     return reduce(lambda a, b: a.unionByName(b), normalized)
@@ -65,11 +53,10 @@ def one_row_per_key(df: DataFrame, key: tuple[str, ...] | list[str]) -> DataFram
     return collapsed.select(*key, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
-def normalized_ads(feeds: dict[str, DataFrame], usd_rub=fn.USD_RUB, dedupe: bool = True) -> DataFrame:
+def normalized_ads(feeds: dict[str, DataFrame], usd_rub=fn.USD_RUB) -> DataFrame:
     """Normalized rows of the three feed tables, one per normalized key.
 
     ``feeds`` maps feed names (google, yandex, facebook) to feed-table rows.
     """
     parts = [normalize_feed(feeds[f.feed], f, usd_rub) for f in (GOOGLE, YANDEX, FACEBOOK) if f.feed in feeds]
-    out = union_ad_feeds(*parts)
-    return one_row_per_key(out, MARKETING_ADS_NORMALIZED.key) if dedupe else out
+    return one_row_per_key(union_ad_feeds(*parts), MARKETING_ADS_NORMALIZED.key)

@@ -8,26 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from adspark.operators import audits as A
 from adspark.operators import campaigns as K
 from adspark.operators import payback as P
-from adspark.operators.mart import daily_mart
 from adspark.plans.refresh import (
     LOOKBACK_DAYS,
     REPORT_AS_OF,
     backfilled_mart,
     crm_orders,
     feed_tables,
+    refreshed_warehouse,
     window_normalized,
     window_sales,
 )
 from adspark.plans.store import Warehouse
-from adspark.sources import filter_date_range, read_raw, report_candidates, split_rejects
+from adspark.sources import candidates_in_range, order_by_date, read_raw
 from adspark.sources import flatten_google_batches as flatten
-from adspark.specs import FEEDS, YANDEX
+from adspark.specs import FEEDS, MARKETING_ADS_CRM_DAILY, MARKETING_ADS_NORMALIZED, YANDEX
 
 
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-history normalized ad rows, one per feed row: the reports count
-    what the feeds hold, a row imported twice included twice."""
-    return window_normalized(spark, data_dir, days=None, one_per_key=False)
+    """Whole-history normalized ad rows, one per key."""
+    return window_normalized(spark, data_dir, days=None)
 
 
 def all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +95,10 @@ def mart_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_reconciliation(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Mart spend against normalized spend per date and platform in the refresh window."""
-    # Feed spend as landed, copies included, against the mart, which is built
-    # from one row per key: the difference shows cost the mart dropped or doubled.
-    rows = window_normalized(spark, data_dir, as_of, days, one_per_key=False)
-    mart = daily_mart(window_normalized(spark, data_dir, as_of, days), window_sales(spark, data_dir, as_of, days))
-    return K.spend_reconciliation(rows, mart)
+    """Mart spend against normalized spend per date and platform in the refresh
+    window, as a refresh stored them: a difference is cost the mart lost or doubled."""
+    wh = refreshed_warehouse(spark, data_dir, as_of, days)
+    return K.spend_reconciliation(wh.read(MARKETING_ADS_NORMALIZED), wh.read(MARKETING_ADS_CRM_DAILY))
 
 
 def proportional_revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +119,7 @@ def campaign_cost_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad spend per platform against what the customers first won that
     month brought in each later month."""
-    return P.acquisition_payback(crm_orders(spark, data_dir), window_normalized(spark, data_dir, days=None))
+    return P.acquisition_payback(crm_orders(spark, data_dir), normalized(spark, data_dir))
 
 
 def channel_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +172,7 @@ def flatten_google_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_rows_in_range(spark: SparkSession, data_dir: str, start="2025-12-20", end="2025-12-31") -> DataFrame:
-    """Landed Yandex report rows whose report date lies in a range, ends included."""
+    """Landed Yandex report rows whose report date lies in a range, ends included,
+    in the order of their dates."""
     reports = read_raw(spark, data_dir, YANDEX.landed.name)
-    valid, _ = split_rejects(report_candidates(reports, YANDEX))
-    return filter_date_range(valid, start, end).select(*YANDEX.landed.columns)
+    return order_by_date(candidates_in_range(reports, YANDEX, start, end).select(*YANDEX.landed.columns))

@@ -15,11 +15,11 @@ import logging
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adspark.operators.merge import key_presence, latest_per_key
+from adspark.operators.merge import latest_per_key
 from adspark.plans.refresh import (
     LOOKBACK_DAYS,
     crm_orders,
@@ -27,8 +27,8 @@ from adspark.plans.refresh import (
     refresh_daily_mart_into,
     refresh_normalized_into,
 )
-from adspark.plans.store import Warehouse, as_date, date_in
-from adspark.sources import filter_date_range, landed_to_candidates, read_raw, split_rejects
+from adspark.plans.store import Warehouse, as_date
+from adspark.sources import candidates_in_range, landed_to_candidates, read_raw, split_rejects
 from adspark.specs import FEEDS, FEEDS_BY_NAME, MARKETING_ADS_CRM_DAILY, FeedSpec
 
 # The landing run the loads are made for.
@@ -108,29 +108,20 @@ def load_feed(
     """Loads one feed's landed rows into its table in ``wh``.
 
     Rejected rows (null or malformed date, whole landed table) are appended to
-    a rejects output.  The batch is checkpointed once so the date list, the
-    insert/update counts and the merge all read the same materialized rows.
-    Raises on failure; the target is replaced only after the merge is staged.
+    a rejects output.  Raises on failure; the target is replaced only after the
+    merge is staged.
     """
+    wh.recover(feed.table)
     start, end = incremental_window(wh.latest_date(feed.table), as_of, bootstrap_days, overlap_days)
-    valid, rejects = split_rejects(landed_to_candidates(landed, feed))
-    rejects_out = rejects_name(feed)
-    wh.append(rejects_out, rejects)
-    rejected = wh.read_side(rejects_out, rejects.schema).count()
-    if start > end:
-        return LoadReport(feed.feed, start, end, 0, 0, 0, rejected, "ok")
-    batch = choose_versions(filter_date_range(valid, start, end), feed).checkpoint()
-    dates = sorted(r[0] for r in batch.select("date").distinct().collect())
-    if not dates:
-        return LoadReport(feed.feed, start, end, 0, 0, 0, rejected, "ok")
-    current = wh.read(feed.table, dates).filter(date_in("date", dates))
-    counts = key_presence(batch, current, feed.key).agg(
-        F.count("*").alias("candidates"),
-        F.sum(F.col("present").cast("long")).alias("updated"),
-    ).first()
-    wh.upsert(feed.table, batch, feed.key, mode="update", dates=dates)
-    updated = counts["updated"] or 0
-    return LoadReport(feed.feed, start, end, counts["candidates"], counts["candidates"] - updated, updated, rejected, "ok")
+    _, rejects = split_rejects(landed_to_candidates(landed, feed))
+    rejected = Observation()
+    wh.append(rejects_name(feed), rejects.observe(rejected, F.count("*").alias("n")))
+    report = LoadReport(feed.feed, start, end, 0, 0, 0, rejected.get["n"], "ok")
+    if start <= end:
+        batch = choose_versions(candidates_in_range(landed, feed, start, end), feed)
+        merged = wh.upsert(feed.table, batch, feed.key, mode="update")
+        report.candidates, report.inserted, report.updated = merged.rows, merged.inserted, merged.rows - merged.inserted
+    return report
 
 
 def known_by(rows: DataFrame, column: str, day) -> DataFrame:

@@ -86,11 +86,16 @@ def refresh_daily_mart(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, d
     Only the window's dates are normalized and aggregated; the mart is then
     built from the stored tables, as the scheduled refresh does.
     """
+    return refreshed_warehouse(spark, data_dir, as_of, days).read(MARKETING_ADS_CRM_DAILY)
+
+
+def refreshed_warehouse(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int = LOOKBACK_DAYS) -> Warehouse:
+    """A new warehouse whose normalized, CRM and mart tables hold the window."""
     wh = Warehouse.fresh(spark, "refresh_daily_mart")
     refresh_normalized_into(wh, feed_tables(spark, data_dir), since=window_start(as_of, days))
     refresh_crm_sales_into(wh, crm_orders(spark, data_dir), as_of, days)
     refresh_daily_mart_into(wh, as_of, days)
-    return wh.read(MARKETING_ADS_CRM_DAILY)
+    return wh
 
 
 def backfill_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +114,15 @@ def backfilled_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_mart(ads, sales)
 
 
-def window_normalized(
-    spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int | None = LOOKBACK_DAYS, one_per_key: bool = True
-) -> DataFrame:
+def window_normalized(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int | None = LOOKBACK_DAYS) -> DataFrame:
     """Normalized ad rows of the window (the whole history when ``days`` is
-    None): one per normalized key as the stored table holds them, or with
-    ``one_per_key=False`` one per feed row, a row imported twice counted twice."""
+    None), one per normalized key as the stored table holds them, so a feed row
+    imported twice counts once."""
     feeds = feed_tables(spark, data_dir)
     if days is not None:
         start = window_start(as_of, days)
         feeds = {k: v.filter(F.col("date") >= F.lit(start)) for k, v in feeds.items()}
-    return normalized_ads(feeds, dedupe=one_per_key)
+    return normalized_ads(feeds)
 
 
 def window_sales(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int | None = LOOKBACK_DAYS) -> DataFrame:
@@ -130,7 +133,7 @@ def mart_as_written(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days
     """The recent mart with the CRM measures used as grouping keys, as a plain
     GROUP BY over ads joined to per-medium sales groups them: one campaign-day
     may give several rows, and spend is repeated once per matching medium."""
-    ads = window_normalized(spark, data_dir, as_of, days, one_per_key=False)
+    ads = window_normalized(spark, data_dir, as_of, days)
     return campaign_daily_rollup(ads, window_sales(spark, data_dir, as_of, days))
 
 

@@ -1,12 +1,12 @@
 """Keyed tables stored as date-partitioned Parquet.
 
 A :class:`Warehouse` is a folder of tables, each described by a
-:class:`~adspark.specs.TableSpec`.  Merges only touch the dates a batch
-carries: the current rows of those date partitions are read, merged with the
-batch, written to a staging folder, and the staged partitions then replace
-the target's with a dynamic partition overwrite.  The staging write cuts the
-lineage, so the target is never overwritten by a plan that reads it, and a
-failure before publishing leaves the target as it was.
+:class:`~adspark.specs.TableSpec`.  A merge first writes its batch to a staging
+folder, so the batch is computed once.  Only the dates it carries are then read,
+merged and staged, and the staged rows replace those date partitions with a
+dynamic partition overwrite.  A failure before that leaves the target as it was;
+a publish that stopped midway is finished by the next merge or by
+:meth:`Warehouse.recover`.  Reads never write.  A table has one writer at a time.
 
 Tables live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``) unless a root is given.
@@ -21,10 +21,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.operators.merge import assert_unique, upsert_replace, upsert_update
+from adspark.operators.merge import INSERTED, DuplicateKeyError, merge_update, upsert_replace
 from adspark.specs import TableSpec
 
 
@@ -43,11 +43,13 @@ def shared_root(spark: SparkSession) -> str:
 
 @dataclass
 class MergeResult:
-    """What a keyed write did: the dates it touched and the batch size."""
+    """What a keyed write did: the dates it touched, the batch's rows and, for an
+    update, how many of them were new keys."""
 
     table: str
     dates: list
     rows: int
+    inserted: int | None = None
 
 
 class Warehouse:
@@ -81,10 +83,8 @@ class Warehouse:
     def read(self, spec: TableSpec, dates: list | None = None) -> DataFrame:
         """The table's rows in spec column order; empty if it was never written.
 
-        With ``dates``, only those date partitions are listed and read.  A
-        publish that was interrupted is finished first.
+        With ``dates``, only those date partitions are listed and read.
         """
-        self.finish_publishing(spec)
         if not self.exists(spec.name):
             return self.spark.createDataFrame([], spec.schema)
         root = self.path(spec.name)
@@ -123,7 +123,6 @@ class Warehouse:
     def latest_date(self, spec: TableSpec):
         """The greatest non-null date partition of a table, from its folder
         names alone (no data is read); None for an empty table."""
-        self.finish_publishing(spec)
         if not self.exists(spec.name):
             return None
         folders = self._partition_folders(spec)
@@ -171,13 +170,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def upsert(
-        self,
-        spec: TableSpec,
-        batch: DataFrame,
-        key,
-        mode: str = "replace",
-        update_columns: list[str] | None = None,
-        dates: list | None = None,
+        self, spec: TableSpec, batch: DataFrame, key, mode: str = "replace", update_columns: list[str] | None = None
     ) -> MergeResult:
         """Merges ``batch`` into the table by ``key`` and persists it.
 
@@ -185,71 +178,89 @@ class Warehouse:
         updates the batch's columns on every matched copy and keeps the rest.
         A batch that holds a key twice is refused with
         :class:`~adspark.operators.merge.DuplicateKeyError` before anything is
-        written.
-        An empty batch writes nothing.  ``dates`` may name the batch's dates
-        when the caller already knows them.
+        written to the table.  An empty batch writes nothing.
         """
-        if dates is None:
-            dates = batch_dates(batch, spec.partition_by) if spec.partition_by else []
-        if spec.partition_by and not dates:
-            return MergeResult(spec.name, [], 0)
-        if not spec.partition_by and batch.isEmpty():
-            return MergeResult(spec.name, [], 0)
-        if spec.partition_by:
-            current = self.read(spec, dates).filter(date_in(spec.partition_by, dates))
+        if mode not in ("replace", "update"):
+            raise ValueError(f"unknown merge mode {mode!r}")
+        self.recover(spec)
+        stage, staged = self.stage_batch(spec, batch if mode == "update" else batch.select(*spec.columns))
+        stages = [stage]
+        try:
+            result = self._merge(spec, staged, key, mode, update_columns, stages)
+        except Exception:
+            self._remove_own(*stages)
+            raise
+        self._remove_own(*stages[:-1])
+        if result.rows:
+            self._publish(spec, stages[-1])
+        self._remove_own(stages[-1])
+        return result
+
+    def _merge(self, spec: TableSpec, staged: DataFrame, key, mode: str, update_columns, stages: list[str]) -> MergeResult:
+        """Merges a staged batch with the table's rows of its dates into one more
+        stage.  If the table has none of them, the batch itself is what to publish."""
+        rows_by_date = staged_dates(staged, spec.partition_by, key)
+        dates = sorted(rows_by_date, key=lambda d: (d is None, d)) if spec.partition_by else []
+        result = MergeResult(spec.name, dates, sum(rows_by_date.values()))
+        if not result.rows or not self._holds_any(spec, dates):
+            result.inserted = result.rows
+            return result
+        current = self.read(spec, dates if spec.partition_by else None)
+        if mode == "update":
+            new_keys = Observation()
+            merged = merge_update(current, staged, key, update_columns)
+            merged = merged.observe(new_keys, F.count_if(INSERTED).alias("n")).drop(INSERTED)
+            stages.append(self.stage_batch(spec, merged)[0])
+            result.inserted = new_keys.get["n"]
         else:
-            current = self.read(spec)
-        if key or mode == "update":
-            assert_unique(batch, key)
-        if mode == "replace" and not key:
             # Rows of a table without a key replace nothing.
-            merged = current.unionByName(batch.select(*spec.columns))
-        elif mode == "replace":
-            merged = upsert_replace(current, batch.select(*spec.columns), key)
-        elif mode == "update":
-            merged = upsert_update(current, batch, key, update_columns)
-        else:
-            raise ValueError(f"unknown merge mode {mode!r}")
-        self.publish(spec, merged)
-        return MergeResult(spec.name, dates, -1)
+            merged = upsert_replace(current, staged, key) if key else current.unionByName(staged)
+            stages.append(self.stage_batch(spec, merged)[0])
+        return result
+
+    def _holds_any(self, spec: TableSpec, dates: list) -> bool:
+        """Whether the table may hold rows of any of the dates."""
+        if not self.exists(spec.name):
+            return False
+        present = self._partition_folders(spec) if spec.partition_by else None
+        return present is None or any(self._partition_folder(spec, d) in present for d in dates)
 
     def stage_batch(self, spec: TableSpec, rows: DataFrame) -> tuple[str, DataFrame]:
         """Writes ``rows`` to a new staging folder of this warehouse and returns
-        the folder and the staged rows read back.
+        the folder and the staged rows read back, typed as the table is.
 
-        Reading the staged copy cuts the lineage, so a table can later be
-        overwritten from rows that were computed by reading it.
+        Reading the staged copy cuts the lineage, so rows are computed once, and a
+        table can be overwritten from rows that were computed by reading it.
         """
         stage = self.path(f"_staging/{spec.name}-{uuid.uuid4().hex[:12]}")
-        self._write(rows.select(*spec.columns), spec, stage, "errorifexists")
-        return stage, self.spark.read.schema(spec.schema).parquet(stage).select(*spec.columns)
-
-    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Stages ``rows`` and then replaces the table's partitions they cover.
-
-        A complete stage is marked ready.  If publishing stops midway, the next
-        read or merge of the table publishes the stage again, which gives the
-        same table however far the first attempt came.
-        """
-        stage, staged = self.stage_batch(spec, rows)
+        typed = rows.select(*[F.col(c).cast(spec.schema[c].dataType).alias(c) for c in rows.columns])
+        typed.write.parquet(stage)
+        return stage, self.spark.read.schema(typed.schema).parquet(stage)
+
+    def _publish(self, spec: TableSpec, stage: str) -> None:
+        """Replaces the table's partitions that a stage covers.  The stage is marked
+        ready first, so that :meth:`recover` can publish it again, which gives the
+        same table however far the first attempt came."""
         fs = _FileSystem.of(self.spark, stage)
         if fs is not None:
             fs.touch(f"{stage}/{READY}")
+        staged = self.spark.read.schema(spec.schema).parquet(stage)
         self._write(staged, spec, self.path(spec.name), "overwrite", dynamic=True)
-        self._remove_own(stage)
-
-    def finish_publishing(self, spec: TableSpec) -> None:
-        """Publishes the table's stages that are ready but were not published."""
-        root = self.path("_staging")
-        fs = _FileSystem.of(self.spark, root)
-        if fs is None or not fs.exists(f"{root}/{spec.name}".rpartition("/")[0]):
-            return
-        folder, _, prefix = f"{root}/{spec.name}-".rpartition("/")
-        for stage in (f"{folder}/{n}" for n in fs.children(folder) if re.fullmatch(re.escape(prefix) + "[0-9a-f]{12}", n)):
-            if fs.exists(f"{stage}/{READY}") and not fs.exists(f"{stage}/{PUBLISHED}"):
-                staged = self.spark.read.schema(spec.schema).parquet(stage).select(*spec.columns)
-                self._write(staged, spec, self.path(spec.name), "overwrite", dynamic=True)
-                fs.touch(f"{stage}/{PUBLISHED}")
+
+    def recover(self, *specs: TableSpec) -> None:
+        """Finishes publishes that stopped midway.  Only a table's writer may call
+        this, as every merge does before it reads the table."""
+        for spec in specs:
+            folder, _, prefix = self.path(f"_staging/{spec.name}-").rpartition("/")
+            fs = _FileSystem.of(self.spark, folder)
+            if fs is None or not fs.exists(folder):
+                continue
+            for name in fs.children(folder):
+                stage = f"{folder}/{name}"
+                ours = re.fullmatch(re.escape(prefix) + "[0-9a-f]{12}", name)
+                if ours and fs.exists(f"{stage}/{READY}") and not fs.exists(f"{stage}/{PUBLISHED}"):
+                    self._publish(spec, stage)
+                    fs.touch(f"{stage}/{PUBLISHED}")
 
     def _write(self, rows: DataFrame, spec: TableSpec, path: str, mode: str, dynamic: bool = False) -> None:
         writer_rows = rows
@@ -267,11 +278,12 @@ class Warehouse:
         else:
             w.parquet(path)
 
-    def _remove_own(self, path: str) -> None:
-        """Deletes a staging folder this warehouse created in the same run."""
-        fs = _FileSystem.of(self.spark, path)
-        if fs is not None:
-            fs.delete(path)
+    def _remove_own(self, *stages: str) -> None:
+        """Deletes staging folders this warehouse created in the same run."""
+        for stage in stages:
+            fs = _FileSystem.of(self.spark, stage)
+            if fs is not None:
+                fs.delete(stage)
 
 
 @contextmanager
@@ -336,6 +348,20 @@ class _FileSystem:
         self._fs.delete(self._path(path), True)
 
 
+def staged_dates(batch: DataFrame, date_col: str | None, key) -> dict:
+    """The batch's rows per date, counted in the pass that refuses a repeated key
+    with :class:`~adspark.operators.merge.DuplicateKeyError`.
+
+    One value per day comes to the driver, however many rows the batch has.
+    """
+    day = F.col(date_col) if date_col else F.lit(None).cast("date")
+    per_key = batch.groupBy(day.alias("_day"), *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(key or ())])
+    per_day = per_key.agg(F.count("*").alias("_rows")).groupBy("_day").agg(F.sum("_rows"), F.max("_rows")).collect()
+    if key and any(most > 1 for _, _, most in per_day):
+        raise DuplicateKeyError(f"batch holds duplicate keys on {list(key)}")
+    return {date: rows for date, rows, _ in per_day}
+
+
 def batch_dates(batch: DataFrame, date_col: str = "date") -> list:
     """The distinct dates a batch carries.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark import functions as fn
-from adspark.specs import FEEDS_BY_NAME, GOOGLE, RAW_TABLES, FeedSpec, TableSpec
+from adspark.specs import GOOGLE, RAW_TABLES, FeedSpec, TableSpec
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -90,12 +90,6 @@ def report_candidates(reports: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
-def landed_candidates(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
-    """Every landed row (every result, for Google) of a feed, as load candidates."""
-    landed = read_raw(spark, data_dir, feed.landed.name)
-    return landed_to_candidates(landed, feed)
-
-
 def landed_to_candidates(landed: DataFrame, feed: FeedSpec) -> DataFrame:
     if feed.feed == "google":
         return google_candidates(flatten_google_batches(landed))
@@ -113,33 +107,21 @@ def filter_date_range(df: DataFrame, start, end, date_col: str = "date") -> Data
     return df.filter((c >= F.lit(start).cast("date")) & (c <= F.lit(end).cast("date")))
 
 
-def order_by_date(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """A report ordered by date, ascending (ties in no particular order)."""
-    return df.orderBy(F.col(date_col).asc_nulls_last())
-
-
-def read_google_report(spark: SparkSession, path: str, start, end) -> DataFrame:
-    """Landed Google batches at ``path`` as the ten-column batch for a date
-    range, ordered by date as the report query asks for."""
-    batches = scan_table(spark, path, GOOGLE.landed)
-    valid, _ = split_rejects(google_candidates(flatten_google_batches(batches)))
-    return order_by_date(filter_date_range(valid, start, end).select(*GOOGLE.batch_columns))
+def candidates_in_range(landed: DataFrame, feed: FeedSpec, start, end) -> DataFrame:
+    """Landed rows with a valid date from ``start`` to ``end``, as load candidates.
 
-
-def read_yandex_report(spark: SparkSession, path: str, start, end) -> DataFrame:
-    """Landed Yandex Direct reports at ``path`` as the ten-column batch for a date range."""
-    return _read_report(spark, path, FEEDS_BY_NAME["yandex"], start, end)
-
-
-def read_facebook_report(spark: SparkSession, path: str, start, end) -> DataFrame:
-    """Landed Facebook Ads reports at ``path`` as the ten-column batch for a date range."""
-    return _read_report(spark, path, FEEDS_BY_NAME["facebook"], start, end)
+    Report rows are also filtered on their date text, which the scan can skip
+    files and row groups by; ISO dates sort as text.
+    """
+    if feed.feed != "google":
+        landed = landed.filter(F.col("date").between(F.lit(str(start)), F.lit(str(end))))
+    valid, _ = split_rejects(landed_to_candidates(landed, feed))
+    return filter_date_range(valid, start, end)
 
 
-def _read_report(spark: SparkSession, path: str, feed: FeedSpec, start, end) -> DataFrame:
-    reports = scan_table(spark, path, feed.landed)
-    valid, _ = split_rejects(report_candidates(reports, feed))
-    return filter_date_range(valid, start, end).select(*feed.batch_columns)
+def order_by_date(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """A report ordered by date, ascending (ties in no particular order)."""
+    return df.orderBy(F.col(date_col).asc_nulls_last())
 
 
 CSV_OPTIONS = {

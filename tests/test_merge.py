@@ -14,7 +14,6 @@ from adspark import functions as fn
 from adspark.operators.audits import feed_row_counts, reporting_grid
 from adspark.operators.merge import (
     DuplicateKeyError,
-    assert_unique,
     duplicate_keys,
     latest_per_key,
     upsert_replace,
@@ -22,7 +21,7 @@ from adspark.operators.merge import (
 )
 from adspark.operators.sales import attribute_campaign
 from adspark.plans.loads import high_water_mark
-from adspark.plans.store import Warehouse, write_keyed
+from adspark.plans.store import Warehouse, staged_dates, write_keyed
 from adspark.sources import order_by_date
 from adspark.specs import CRM_SALES_AGGREGATED, MARKETING_ADS_CRM_DAILY
 
@@ -63,7 +62,7 @@ def test_latest_per_key_and_duplicates(spark):
     dups = _sorted(duplicate_keys(rows, ["k"]).collect())
     assert dups == _sorted([("a", 2), (None, 2)])
     with pytest.raises(DuplicateKeyError):
-        assert_unique(rows, ["k"])
+        staged_dates(rows, None, ["k"])
 
 
 def test_write_keyed_rerun_and_untouched_partitions(spark):
@@ -106,7 +105,7 @@ def test_update_refuses_duplicate_batch_keys(spark):
         "spend_rub decimal(18,6), leads decimal(18,6), utm_source string, utm_medium string, utm_campaign string",
     )
     with pytest.raises(DuplicateKeyError):
-        wh.upsert(YANDEX_DIRECT_DATA, batch, YANDEX_DIRECT_DATA.key, mode="update")
+        wh.upsert(YANDEX_DIRECT_DATA, batch, YANDEX_DIRECT_DATA.merge_key, mode="update")
     assert _sorted(wh.read(YANDEX_DIRECT_DATA).collect()) == before
 
 
@@ -130,8 +129,6 @@ def test_scalar_functions(spark):
         fn.ctr_percent("clicks", F.lit(0)).alias("ctr_zero"),
         fn.utm_slug("name").alias("slug"),
         fn.medium_for_source(F.lit("facebook")).alias("medium"),
-        fn.default_campaign_tag(F.lit("organic")).alias("untagged"),
-        fn.default_campaign_tag(F.lit("yandex")).alias("tagged"),
     ).first()
     assert row.iso == dt.date(2025, 1, 5) and row.dotted is None and row.bad is None
     assert row.text == "2025-01-05"
@@ -139,7 +136,7 @@ def test_scalar_functions(spark):
     assert row.rub == Decimal("90.45")
     assert row.ctr == Decimal("2.33") and row.ctr_zero is None
     assert row.slug == "my_solar_campaign"
-    assert row.medium == "paid_social" and row.untagged is None and row.tagged == "yandex_campaign"
+    assert row.medium == "paid_social"
 
 
 def test_attribution_rules(spark):

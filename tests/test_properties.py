@@ -15,7 +15,6 @@ from adspark.operators.mart import daily_mart
 from adspark.operators.merge import duplicate_keys
 from adspark.plans import loads as L
 from adspark.plans import refresh as R
-from adspark.plans.ad_reports import spend_reconciliation
 from adspark.plans.refresh import window_normalized, window_sales
 from adspark.plans.store import Warehouse, write_keyed
 from adspark.sources import read_raw
@@ -61,18 +60,6 @@ def test_mart_spend_equals_normalized_spend(spark, sf001):
     assert diffs.isEmpty()
 
 
-def test_reconciliation_shows_imported_copies(spark, sf001):
-    """The report's difference is the cost of the feed rows imported twice."""
-    rows = window_normalized(spark, sf001, AS_OF, 7, one_per_key=False)
-    keyed = window_normalized(spark, sf001, AS_OF, 7)
-    extra = rows.groupBy("date", "source").agg(F.sum("cost_rub").alias("_all")).join(
-        keyed.groupBy("date", "source").agg(F.sum("cost_rub").alias("_once")), ["date", "source"]
-    )
-    want = {(r.date, r.source): r._once - r._all for r in extra.collect()}
-    got = {(r.date, r.source): r.difference for r in spend_reconciliation(spark, sf001).collect()}
-    assert got == want
-
-
 def test_loading_day_by_day_equals_one_load(spark, sf0001):
     landed = read_raw(spark, sf0001, YANDEX.landed.name)
     once = Warehouse.fresh(spark, "test_load_once")

@@ -51,7 +51,7 @@ def test_a_batch_with_a_repeated_key_is_refused(spark, mode):
     assert stored(wh) == []
 
 
-def test_an_interrupted_publish_is_finished_by_the_next_read(spark, monkeypatch):
+def test_an_interrupted_publish_is_finished_by_the_next_merge(spark, monkeypatch):
     wh = Warehouse.fresh(spark, "test_interrupted")
     wh.upsert(SPEC, sales(spark, (D1, "a", 1)), SPEC.key)
     write = wh._write
@@ -65,9 +65,44 @@ def test_an_interrupted_publish_is_finished_by_the_next_read(spark, monkeypatch)
     with pytest.raises(OSError):
         wh.upsert(SPEC, sales(spark, (D1, "a", 7), (D2, "b", 2)), SPEC.key)
     after = Warehouse(spark, wh.root)
-    assert stored(after) == [(D1, "a", 7), (D2, "b", 2)]
-    after.upsert(SPEC, sales(spark, (D1, "a", 9)), SPEC.key)
-    assert stored(after) == [(D1, "a", 9), (D2, "b", 2)]
+    assert stored(after) == [(D1, "a", 1)]  # a read finishes nothing
+    after.upsert(SPEC, sales(spark, (D1, "c", 9)), SPEC.key)
+    assert stored(after) == [(D1, "a", 7), (D1, "c", 9), (D2, "b", 2)]
+    after.recover(SPEC)
+    assert stored(after) == [(D1, "a", 7), (D1, "c", 9), (D2, "b", 2)]
+
+
+def test_a_read_during_a_publish_changes_nothing(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "test_reader")
+    wh.upsert(SPEC, sales(spark, (D1, "a", 1)), SPEC.key)
+    reader, seen = Warehouse(spark, wh.root), []
+    write = wh._write
+
+    def read_first(rows, spec, path, mode, dynamic=False):
+        seen.append((stored(reader), reader.latest_date(SPEC)))
+        write(rows, spec, path, mode, dynamic)
+
+    monkeypatch.setattr(wh, "_write", read_first)
+    for n in (2, 3):
+        wh.upsert(SPEC, sales(spark, (D1, "a", n)), SPEC.key)
+    assert seen == [([(D1, "a", 1)], D1), ([(D1, "a", 2)], D1)]
+    assert stored(reader) == [(D1, "a", 3)]
+
+
+def test_a_batch_is_computed_once(spark):
+    wh = Warehouse.fresh(spark, "test_once")
+    wh.upsert(SPEC, sales(spark, (D1, "a", 1), (D1, "b", 1)), SPEC.key)
+    ran = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            ran.add(batch.num_rows)
+            yield batch
+
+    batch = sales(spark, (D1, "a", 5), (D2, "c", 6)).mapInArrow(count, SPEC.schema)
+    merged = wh.upsert(SPEC, batch, SPEC.key, mode="update")
+    assert (ran.value, merged.rows, merged.inserted) == (2, 2, 1)
+    assert stored(wh) == [(D1, "a", 5), (D1, "b", 1), (D2, "c", 6)]
 
 
 def test_first_load_into_an_empty_warehouse(spark, sf0001):
