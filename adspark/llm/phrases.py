@@ -18,10 +18,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adspark.llm.hash_filter import ODD, SCHEMA, empty_filter, filter_rows, holds, put, united
 from adspark.llm.shared import saved, table
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,15 +29,9 @@ Batches = Iterator[pa.RecordBatch]
 # Bytes of text that are mined together.
 SHARD_BYTES = 24_000_000
 
-# Bits of the filter that holds the phrases of all shards (16 MB).
-FILTER_BITS = 1 << 27
-
 # Lower-cases A-Z, ends a piece at punctuation and line breaks, parts words at tabs and spaces.
 PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 10 + b" ")
 
-ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
 class Shard:
     """The words of one language in one shard, as numbers; 0 parts pieces."""
 
@@ -56,20 +50,25 @@ class Shard:
         self.texts += [numbers[numbers != 1], np.zeros(1, np.int32)]
 
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length up to ``longest``: it, and the hash, number and one
-        place of every different phrase."""
+        """Every different phrase of up to ``longest`` words: by length, and within
+        one by ranges of hashes, their hashes, numbers and one place of each."""
         self.words = np.concatenate(self.texts)
         self.names = list(self.numbers)
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.names], np.uint64)[self.words]
-        start = np.flatnonzero(self.words)
-        so_far = hashes[start]
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.names], np.uint64)
+        start = np.flatnonzero(self.words).astype(np.int32)
+        so_far = hashes[self.words[start]]
         for length in range(1, longest + 1):
             if length > 1:
-                inside = self.words[start + length - 1] != 0
+                inside = self.words[start + (length - 1)] != 0
                 start, so_far = start[inside], so_far[inside]
-                so_far = (so_far ^ (so_far >> np.uint64(29))) * ODD + hashes[start + length - 1]
-            values, first, counts = np.unique(so_far, return_index=True, return_counts=True)
-            yield length, values, counts, start[first]
+                so_far ^= so_far >> np.uint64(29)
+                so_far *= ODD
+                so_far += hashes[self.words[start + (length - 1)]]
+            part = (so_far >> np.uint64(61)).astype(np.uint8)
+            for chosen in range(8):
+                here = np.flatnonzero(part == chosen)
+                values, first, counts = np.unique(so_far[here], return_index=True, return_counts=True)
+                yield length, values, counts, start[here[first]]
 
     def text(self, place: int, length: int) -> bytes:
         return b" ".join([self.names[w] for w in self.words[place : place + length].tolist()])
@@ -80,8 +79,9 @@ def _shards(batches: Batches) -> Iterator[dict[str, Shard]]:
     shards: defaultdict[str, Shard] = defaultdict(Shard)
     held = 0
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            shards[lang].add(text)
+        for lang, text in zip(batch.column("lang"), batch.column("text")):
+            text = text.as_py()
+            shards[lang.as_py()].add(text)
             held += len(text)
             if held > 2 * SHARD_BYTES:
                 yield shards
@@ -90,25 +90,18 @@ def _shards(batches: Batches) -> Iterator[dict[str, Shard]]:
         yield shards
 
 
-def _places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the filter and the bit in it that stand for each phrase."""
-    bits = (hashes * ODD) >> np.uint64(64 - FILTER_BITS.bit_length() + 1)
-    return (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63))
-
-
 def _mined(support: dict[str, float], longest: int) -> Callable[[Batches], Batches]:
     """The filter's words that hold a shard's frequent phrases.  ``support``: the
     occurrences that a byte of text of each language stands for."""
 
     def mine(batches: Batches) -> Batches:
         for shards in _shards(batches):
-            found = np.zeros(FILTER_BITS >> 6, np.uint64)
+            found = empty_filter()
             for lang, shard in shards.items():
                 least = support[lang] * shard.bytes * (1 - 1e-9)
                 for _, hashes, counts, _ in shard.phrases(longest):
-                    np.bitwise_or.at(found, *_places(hashes[counts >= least]))
-            used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used].view(np.int64))], ["word", "bits"])
+                    put(found, hashes[counts >= least])
+            yield filter_rows(found)
 
     return mine
 
@@ -122,9 +115,8 @@ def _counted(candidates: np.ndarray, longest: int) -> Callable[[Batches], Batche
                 for length, hashes, counts, places in shard.phrases(longest):
                     if length == 1:
                         yield _counts(lang, 0, [b""], counts.sum(keepdims=True))
-                    word, bit = _places(hashes)
-                    chosen = np.flatnonzero(candidates[word] & bit)
-                    for part in np.array_split(chosen, len(chosen) // 100_000 + 1):
+                    chosen = np.flatnonzero(holds(candidates, hashes))
+                    for part in np.array_split(chosen, len(chosen) // 50_000 + 1):
                         yield _counts(lang, length, [shard.text(p, length) for p in places[part].tolist()], counts[part])
 
     return count
@@ -147,10 +139,7 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
     # Small partitions are mined together: the fewer shards, the higher their support.
     sharded = texts.coalesce(whole // SHARD_BYTES + 1)
     per_byte = {r.lang: support / max(1, r.bytes) for r in sizes}
-    found = sharded.mapInArrow(_mined(per_byte, longest), "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    candidates = np.zeros(FILTER_BITS >> 6, np.uint64)
-    union = found.toArrow()
-    candidates[union.column("word").to_numpy()] = union.column("bits").to_numpy().view(np.uint64)
+    candidates = united(sharded.mapInArrow(_mined(per_byte, longest), SCHEMA))
     shared = texts.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Batches) -> Batches:

@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import pytest
 
-from adspark.llm import phrases
+from adspark.llm import hash_filter, phrases
 from adspark.llm.shared import table
 from tests.llm.conftest import SCHEMA, documents
 
@@ -62,7 +62,7 @@ def test_many_small_shards_and_a_crowded_filter_give_the_same(spark, monkeypatch
     want = plain(rows, 12, top=50)
     # The tasks get these values with the functions that read them.
     monkeypatch.setattr(phrases, "SHARD_BYTES", 3_000)
-    monkeypatch.setattr(phrases, "FILTER_BITS", 1 << 10)
+    monkeypatch.setattr(hash_filter, "FILTER_BITS", 1 << 10)
     assert sorted(map(tuple, phrases.collocations(docs, support=12, top=50).collect())) == want
 
 
