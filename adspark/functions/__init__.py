@@ -23,6 +23,9 @@ PAID_SOURCES = ("google", "yandex", "facebook")
 # order: the first keyword contained in the category wins.
 CATEGORY_RULES = (("solar", "brightnest_solar"), ("smart", "brightnest_smarthome"), ("heating", "brightnest_heating"))
 
+# The tags that sales are attributed to.
+CAMPAIGN_TAGS = tuple(tag for _, tag in CATEGORY_RULES)
+
 # Traffic medium implied by each source.
 SOURCE_MEDIUMS = (("google", "cpc"), ("yandex", "cpc"), ("facebook", "paid_social"))
 

@@ -3,6 +3,7 @@
 * :func:`upsert_update` - insert new keys; matched keys take the batch's values
   for the columns it carries (nulls included) and keep every other column.
 * :func:`upsert_replace` - a matched key has its whole row replaced.
+* :func:`differing_rows` - the rows of a batch that a merge would change or add.
 * :func:`latest_per_key` - one row per key, the greatest ordering winning.
 
 Keys match null-safely.  Every target copy of a matched key is updated, so
@@ -93,3 +94,10 @@ def upsert_replace(target: DataFrame, batch: DataFrame, key) -> DataFrame:
     batch_keys = batch.select(*key)
     kept = target.join(batch_keys, null_safe_on(target, batch_keys, key, key), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
+
+
+def differing_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that ``target`` does not hold with the same values in all of
+    the batch's columns, null equal to null."""
+    held = target.select(*batch.columns)
+    return batch.join(held, null_safe_on(batch, held, batch.columns, batch.columns), "left_anti")

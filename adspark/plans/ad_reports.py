@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adspark.operators import audits as A
 from adspark.operators import campaigns as K
+from adspark.operators import cube
 from adspark.operators import payback as P
+from adspark.operators.attribution import lagged_revenue_shares
+from adspark.operators.versions import metric_versions
 from adspark.plans.refresh import (
     LOOKBACK_DAYS,
     REPORT_AS_OF,
@@ -106,6 +109,22 @@ def proportional_revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.proportional_revenue_split(normalized(spark, data_dir), all_sales(spark, data_dir))
 
 
+def lagged_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order credited to the ad days of the two weeks before it, recent days more."""
+    return lagged_revenue_shares(normalized(spark, data_dir), all_sales(spark, data_dir))
+
+
+def spend_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, traffic, sales and customers by day, source and campaign tag with all
+    their totals, for the dashboard."""
+    return cube.spend_sales_cube(normalized(spark, data_dir), crm_orders(spark, data_dir))
+
+
+def ad_metrics_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of the landed ad metrics with the days on which it was the latest."""
+    return metric_versions(landed_tables(spark, data_dir))
+
+
 def campaign_roas_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily return on ad spend, cost per order and click-through rate."""
     return K.campaign_roas_daily(backfilled_mart(spark, data_dir))

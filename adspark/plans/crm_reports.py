@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adspark.operators import customers as C
 from adspark.operators import orders as O
+from adspark.operators import sketches as S
 from adspark.plans.refresh import crm_orders
-from adspark.plans.store import Warehouse
+from adspark.plans.store import Warehouse, batch_dates
+from adspark.specs import CUSTOMER_SKETCHES
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +96,19 @@ def crm_utm_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_daily_revenue_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, revenue and customers per cleaned traffic source."""
     return O.source_daily_revenue_clean(crm_orders(spark, data_dir))
+
+
+def add_customer_sketches(wh: Warehouse, orders: DataFrame) -> None:
+    """Adds orders to the stored daily sketches of customers.  Only the days that the
+    orders carry are touched, and orders added twice count once."""
+    new = S.daily_customer_sketches(orders)
+    held = wh.read(CUSTOMER_SKETCHES, batch_dates(orders, "order_date"))
+    wh.upsert(CUSTOMER_SKETCHES, S.merged_sketches(held, new), CUSTOMER_SKETCHES.key)
+
+
+def customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per week and month, by source and in all, from
+    stored daily sketches alone."""
+    wh = Warehouse.fresh(spark, "customers_any_period")
+    add_customer_sketches(wh, crm_orders(spark, data_dir))
+    return S.customers_per_period(wh.read(CUSTOMER_SKETCHES))

@@ -15,7 +15,7 @@ import logging
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,12 +124,18 @@ def load_feed(
     return report
 
 
+def _day_end(day) -> Column:
+    return F.lit(dt.datetime.combine(as_date(day) + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+
+
 def known_by(rows: DataFrame, column: str, day) -> DataFrame:
     """Rows that had arrived by the end of a UTC day; all rows if it is None."""
-    if day is None:
-        return rows
-    end = dt.datetime.combine(as_date(day) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    return rows.filter(F.col(column) < F.lit(end))
+    return rows if day is None else rows.filter(F.col(column) < _day_end(day))
+
+
+def arrived_after(rows: DataFrame, column: str, day) -> DataFrame:
+    """Rows that arrived after the end of a UTC day."""
+    return rows.filter(F.col(column) >= _day_end(day))
 
 
 def incremental_load(

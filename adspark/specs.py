@@ -209,6 +209,12 @@ MARKETING_ADS_CRM_DAILY = TableSpec(
     key=("date", "source", "campaign"),
 )
 
+CUSTOMER_SKETCHES = TableSpec(
+    "customer_sketches",
+    _schema(("date", T.DateType()), ("source", T.StringType()), ("customers", T.BinaryType())),
+    key=("date", "source"),
+)
+
 
 @dataclass(frozen=True)
 class FeedSpec:
