@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adspark import functions as fn
@@ -152,11 +152,11 @@ def current_orders(orders: DataFrame) -> DataFrame:
     """The dated orders as they stand, with their cleaned ``source``.
 
     Of each order id's exported versions the latest counts; versions exported
-    together are ordered by amount, date, customer and source.  Rows without an
+    together are ordered by amount, date, customer, source and category.  Rows without an
     order id have no versions, so each different one is an order.
     """
     cleaned = orders.withColumn("source", fn.clean_source("utm_source"))
-    version = ["exported_at", "order_amount_rub", "order_date", "customer_id", "source"]
+    version = ["exported_at", "order_amount_rub", "order_date", "customer_id", "source", "product_category"]
     latest = (
         cleaned.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -193,3 +193,20 @@ def attribute_orders(orders: DataFrame, rules=None) -> DataFrame:
         "product_category",
         fn.attributed_campaign("product_category", "utm_source", rules).alias("attributed_campaign"),
     )
+
+
+def probable_double_orders(orders: DataFrame, guest: str, days: int = 3) -> DataFrame:
+    """Orders that probably repeat an earlier one: same customer, amount and cleaned
+    category under another id, at most ``days`` days after the order before it.
+
+    ``guest`` is an account that many people share; its orders are left out.  Each
+    order is compared with the one before it only, so n alike give n - 1 rows at most.
+    """
+    known = current_orders(orders).filter(
+        F.col("order_id").isNotNull() & (F.col("order_amount_rub") > 0) & (F.col("customer_id") != guest)
+    )
+    alike = Window.partitionBy("customer_id", "order_amount_rub", fn.clean_text_key("product_category")).orderBy("order_date", "order_id")
+    paired = known.withColumns({"previous_order_id": F.lag("order_id").over(alike), "days_apart": F.datediff("order_date", F.lag("order_date").over(alike))})
+    return paired.filter(F.col("days_apart") <= days).select(
+        "order_id", "previous_order_id", "customer_id", "order_date", "days_apart", "order_amount_rub"
+    )

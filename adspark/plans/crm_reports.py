@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adspark.operators import customers as C
 from adspark.operators import orders as O
 from adspark.operators import sketches as S
+from adspark.operators.payback import GUEST_CUSTOMER
 from adspark.plans.refresh import crm_orders
 from adspark.plans.store import Warehouse, batch_dates
 from adspark.specs import CUSTOMER_SKETCHES
@@ -98,6 +99,11 @@ def source_daily_revenue_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.source_daily_revenue_clean(crm_orders(spark, data_dir))
 
 
+def probable_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were probably entered twice under different ids."""
+    return O.probable_double_orders(crm_orders(spark, data_dir), GUEST_CUSTOMER)
+
+
 def add_customer_sketches(wh: Warehouse, orders: DataFrame) -> None:
     """Adds orders to the stored daily sketches of customers.  Only the days that the
     orders carry are touched, and orders added twice count once."""

@@ -1,14 +1,17 @@
-"""Model-based views over the whole history: campaign performance segments
-and a per-platform revenue forecast."""
+"""Model-based views over the whole history: campaign performance segments, a
+per-platform revenue forecast, lasting traffic shifts and a plan for the budget."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from adspark.operators import budget, shifts
 from adspark.operators import campaigns as K
 from adspark.operators import forecast as P
 from adspark.operators import segments as S
-from adspark.plans.refresh import window_normalized, window_sales
+from adspark.plans.refresh import REPORT_AS_OF, window_normalized, window_sales
 
 
 def _ads_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,3 +41,16 @@ def revenue_forecast_accuracy(spark: SparkSession, data_dir: str, holdout_days:
     recent-mean forecast."""
     ads, split = _ads_and_split(spark, data_dir)
     return P.holdout_error(P.daily_platform_series(ads, split), holdout_days)
+
+
+def lasting_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days from which each campaign's click rate changed for good, and its level
+    between them."""
+    return shifts.lasting_traffic_shifts(window_normalized(spark, data_dir, days=None))
+
+
+def budget_shift_plan(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF, days: int = 28) -> DataFrame:
+    """How to move the budget of the last ``days`` days between campaigns to where the
+    next rouble earns most."""
+    ads, split = _ads_and_split(spark, data_dir)
+    return budget.budget_shift_plan(budget.response_curves(ads, split, as_of - dt.timedelta(days=days - 1), as_of))

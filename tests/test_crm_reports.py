@@ -18,6 +18,7 @@ NAMES = [
     "daily_order_value_stats",
     "crm_order_corrections",
     "dedupe_crm_orders",
+    "probable_double_orders",
     "attribute_orders",
     "quarantine_crm_orders",
     "crm_utm_consistency",
