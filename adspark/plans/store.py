@@ -103,6 +103,14 @@ class Warehouse:
             df = reader.parquet(root)
         return df.select(*spec.columns)
 
+    def numbered(self, name: str, label: str) -> list[int]:
+        """The numbers of a side output's folders ``<label>=<number>``, in order."""
+        fs, prefix = _FileSystem.of(self.spark, self.path(name)), f"{label}="
+        if fs is None:
+            raise RuntimeError("the warehouse's folders cannot be listed from here")
+        names = fs.children(self.path(name)) if fs.exists(self.path(name)) else []
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
     @staticmethod
     def _partition_folder(spec: TableSpec, value) -> str:
         text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
