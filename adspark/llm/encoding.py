@@ -32,8 +32,13 @@ from adspark.llm.shared import table, tokenizer_json
 # not depend on their neighbours: Latin, and common punctuation and currency.
 PLAIN = "\x00-˿‐-‧‰-⁞₠-₿"
 
-# Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Bytes of words and ids that a task remembers before it starts afresh, and what
+# an entry takes besides them.
+REMEMBERED_BYTES = 80_000_000
+ENTRY_BYTES = 200
+
+# Texts of a batch that are held as Python objects at a time.
+TEXTS_AT_ONCE = 200
 
 
 def byte_characters() -> dict[int, str]:
@@ -57,6 +62,7 @@ class WordEncoder:
         self.joined = {t[i : i + 2] for t in model["vocab"] for i in range(len(t) - 1)}
         self.joined |= {t[i : i + 2] for t in (v.removesuffix(self.end) for v in model["vocab"]) for i in range(len(t) - 1)}
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def fragments(self, word: str) -> list[str]:
         """A word, as byte characters, split at its certain cuts."""
@@ -72,48 +78,63 @@ class WordEncoder:
             *inner, last = self.fragments(word)
             ids = [t.id for f in inner for t in self.inner.tokenize(f)] + [t.id for t in self.last.tokenize(last)]
             packed = struct.pack(f"<{len(ids)}I", *ids)
-            if len(self.known) >= REMEMBERED_WORDS:
+            self.remembered += len(word) + len(packed) + ENTRY_BYTES
+            if self.remembered > REMEMBERED_BYTES:
                 self.known.clear()
+                self.remembered = len(word) + len(packed) + ENTRY_BYTES
             self.known[word] = packed
         return packed
 
 
-def _encoder(tokenizer: str, pattern: tuple[str, str]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, words = WordEncoder(tokenizer), splitter(pattern)
-        added = added_tokens(tokenizer)
-        special = added_pattern(added)
-        packed = {token: struct.pack("<I", i) for token, i in added.items()}
-        unusual = re.compile(f"[^{PLAIN}]")
-        normalizer = Tokenizer.from_str(tokenizer).normalizer
+def _text_encoder(tokenizer: str) -> Callable[[str | None], bytes]:
+    """The packed ids of a text."""
+    ids_of, words = WordEncoder(tokenizer), splitter(patterns(WORD_END))
+    added = added_tokens(tokenizer)
+    special = added_pattern(added)
+    packed = {token: struct.pack("<I", i) for token, i in added.items()}
+    unusual = re.compile(f"[^{PLAIN}]")
+    normalizer = Tokenizer.from_str(tokenizer).normalizer
+
+    def ids(text: str | None) -> bytes:
+        out = []
+        for i, part in enumerate(special.split(text or "")):
+            if i % 2:
+                out.append(packed[part])
+            else:
+                folded = normalizer.normalize_str(part) if unusual.search(part) else part.lower()
+                out.extend(map(ids_of, words(folded)))
+        return b"".join(out)
+
+    return ids
+
+
+def _text_decoder(tokenizer: str) -> Callable[[bytes | None], str]:
+    """The text of packed ids."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    decoder = Tokenizer.from_str(tokenizer)
+    return lambda ids: decoder.decode(np.frombuffer(ids or b"", "<u4").tolist(), skip_special_tokens=False)
 
-        def ids(text: str) -> bytes:
-            out = []
-            for i, part in enumerate(special.split(text)):
-                if i % 2:
-                    out.append(packed[part])
-                else:
-                    folded = normalizer.normalize_str(part) if unusual.search(part) else part.lower()
-                    out.extend(map(ids_of, words(folded)))
-            return b"".join(out)
 
-        for batch in texts:
-            yield pa.array([ids(text or "") for text in batch.to_pylist()], pa.binary())
+def _encode_then_decode(tokenizer: str) -> Callable[[str | None], dict]:
+    ids_of, text_of = _text_encoder(tokenizer), _text_decoder(tokenizer)
 
-    return encode
+    def both(text: str | None) -> dict:
+        ids = ids_of(text)
+        return {"token_ids": ids, "decoded": text_of(ids)}
 
+    return both
 
-def _decoder(tokenizer: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    def decode(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        decoder = Tokenizer.from_str(tokenizer)
-        for batch in packed:
-            yield pa.array(
-                [decoder.decode(np.frombuffer(ids or b"", "<u4").tolist(), skip_special_tokens=False) for ids in batch.to_pylist()],
-                pa.string(),
-            )
 
-    return decode
+def _for_each(prepare: Callable, tokenizer: str, kind: pa.DataType) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """Applies what ``prepare`` makes of the tokenizer, once a task, to every value."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        convert = prepare(tokenizer)
+        for batch in batches:
+            parts = [pa.array(map(convert, batch.slice(at, TEXTS_AT_ONCE).to_pylist()), kind) for at in range(0, len(batch), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return apply
 
 
 def encode(text: Column, tokenizer: str) -> Column:
@@ -123,13 +144,20 @@ def encode(text: Column, tokenizer: str) -> Column:
     and composing normalizer.  Its added tokens are recognised inside texts, and
     none are put around them.  Null and empty texts give no ids (empty binary).
     """
-    return F.arrow_udf(_encoder(tokenizer, patterns(WORD_END)), "binary")(text)
+    return F.arrow_udf(_for_each(_text_encoder, tokenizer, pa.binary()), "binary")(text)
 
 
 def decode(token_ids: Column, tokenizer: str) -> Column:
     """The text of packed token ids, added tokens included; null and no ids give
     an empty text."""
-    return F.arrow_udf(_decoder(tokenizer), "string")(token_ids)
+    return F.arrow_udf(_for_each(_text_decoder, tokenizer, pa.string()), "string")(token_ids)
+
+
+def encode_and_decode(text: Column, tokenizer: str) -> Column:
+    """``token_ids`` and ``decoded``, as :func:`encode` and :func:`decode` give them,
+    from one pass, so that a task needs a single Python worker for both."""
+    kind = pa.struct([("token_ids", pa.binary()), ("decoded", pa.string())])
+    return F.arrow_udf(_for_each(_encode_then_decode, tokenizer, kind), "token_ids binary, decoded string")(text)
 
 
 def encoded_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,11 +170,11 @@ def encoded_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
 def document_encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the
     text they decode to, so that two encodings can be compared without storing them."""
-    tokenizer = tokenizer_json("word_bpe_49k.json")
-    encoded = encoded_documents(table(spark, data_dir, "documents"), tokenizer)
-    return encoded.select(
+    docs = table(spark, data_dir, "documents")
+    both = docs.select("doc_id", encode_and_decode(F.col("text"), tokenizer_json("word_bpe_49k.json")).alias("both"))
+    return both.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("both.token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("both.token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("both.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import struct
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adspark.llm import encoding, token_counts
+from adspark.llm.shared import table
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -31,6 +33,17 @@ def test_encoding_and_decoding_match_the_library(odd_docs, tokenizer_dir):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_digests_of_documents_match_the_library(spark, odd, tokenizer_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", str(tokenizer_dir))
+    library = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
+    want = []
+    for row in table(spark, odd, "documents").select("doc_id", "text").collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False).encode()
+        want.append((row.doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(decoded).hexdigest()))
+    assert sorted(map(tuple, encoding.document_encoding_digests(spark, odd).collect())) == sorted(want)
+
+
 def test_words_are_cut_only_where_no_token_crosses(tokenizer_dir):
     encoder = encoding.WordEncoder((tokenizer_dir / "word_bpe_49k.json").read_text())
     fragments = encoder.fragments("thnttionwhqzxj")
