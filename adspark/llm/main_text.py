@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.llm.boosting import Tree, bin_edges, binned, grow, probability, values
-from adspark.llm.shared import table
+from adspark.llm.shared import chosen_by_hash, table
 
 # Comments, declarations, whole scripts and styles, and tags.
 MARKUP = re.compile(
@@ -205,10 +205,10 @@ class ElementModel:
 
 
 def train(pages: DataFrame, html_col: str = "html", max_pages: int = 500, trees: int = 40, depth: int = 3) -> ElementModel | None:
-    """Fits the trees on the elements of at most ``max_pages`` pages, chosen by a
-    hash, whose markup names an article; None if there is no such page."""
-    html = F.col(html_col)
-    sample = pages.filter(html.rlike("(?i)<(article|main)\\b")).orderBy(F.xxhash64(html), html).select(html).limit(max_pages)
+    """Fits the trees on the elements of about ``max_pages`` different pages, chosen by
+    a hash, whose markup names an article; None if there is no such page."""
+    marked = pages.select(F.col(html_col).alias("html")).filter(F.col("html").rlike("(?i)<(article|main)\\b"))
+    sample = chosen_by_hash(marked, "html", max_pages).distinct().orderBy("html")
     parsed = [parse(r[0]) for r in sample.toLocalIterator()]
     labelled = [(element_features(p), y) for p in parsed if (y := marked_labels(p)) is not None]
     if not labelled:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.llm.boosting import bin_edges, binned, grow, probability, values
-from adspark.llm.shared import table
+from adspark.llm.shared import chosen_by_hash, table
 
 FEATURES = (
     "log of words",
@@ -137,15 +137,17 @@ def held_out(doc_id: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
     """Fits the model on documents (``doc_id``, ``text``) with a ``quality`` label of
-    0 or 1 that are not held out.  At most ``max_rows`` of them, chosen by a hash
-    of their ids, are brought to the driver, as features; rows without an id or a
-    label are left out."""
+    0 or 1 that are not held out.  About ``max_rows`` of them, chosen by a hash of
+    their ids, are brought to the driver, as features; features of others are never
+    computed.  Rows without an id or a label are left out, and an id counts once."""
     known = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")).filter("label IN (0, 1)")
+    chosen = chosen_by_hash(known.filter(~held_out(F.col("id"))), "id", max_rows)
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text")).join(F.broadcast(chosen), "id")
     rows = (
-        docs.select(F.col("doc_id").alias("id"), quality_features(F.col("text")).alias("features"))
-        .join(known.filter(~held_out(F.col("id"))), "id")
-        .orderBy(F.xxhash64("id"), "id", "label", "features")
-        .limit(max_rows)
+        texts.select("id", "label", quality_features(F.col("text")).alias("features"))
+        .groupBy("id", "label")
+        .agg(F.min("features").alias("features"))
+        .orderBy("id", "label")
         .select("features", "label")
         .collect()
     )

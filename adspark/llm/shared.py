@@ -7,6 +7,7 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adspark.plans.store import shared_root
 
@@ -28,6 +29,13 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def chosen_by_hash(rows: DataFrame, column: str, n: int) -> DataFrame:
+    """About ``n`` of the rows, or all if there are fewer, chosen by a hash of a
+    column.  Nothing is sorted or collected, so each task passes on its share only."""
+    share = n / max(n, rows.count())
+    return rows.filter(F.pmod(F.xxhash64(column), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it in any case."""
     taken = {c.lower() for c in df.columns}
