@@ -148,15 +148,16 @@ def source_daily_revenue_clean(orders: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """The dated orders as they stand, with their cleaned ``source``.
+def current_orders(orders: DataFrame, *carried: str) -> DataFrame:
+    """The dated orders as they stand, with their cleaned ``source`` and the columns
+    named in ``carried``.
 
     Of each order id's exported versions the latest counts; versions exported
-    together are ordered by amount, date, customer, source and category.  Rows without an
+    together are ordered by amount, date, customer and source.  Rows without an
     order id have no versions, so each different one is an order.
     """
     cleaned = orders.withColumn("source", fn.clean_source("utm_source"))
-    version = ["exported_at", "order_amount_rub", "order_date", "customer_id", "source", "product_category"]
+    version = ["exported_at", "order_amount_rub", "order_date", "customer_id", "source", *carried]
     latest = (
         cleaned.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -202,7 +203,7 @@ def probable_double_orders(orders: DataFrame, guest: str, days: int = 3) -> Data
     ``guest`` is an account that many people share; its orders are left out.  Each
     order is compared with the one before it only, so n alike give n - 1 rows at most.
     """
-    known = current_orders(orders).filter(
+    known = current_orders(orders, "product_category").filter(
         F.col("order_id").isNotNull() & (F.col("order_amount_rub") > 0) & (F.col("customer_id") != guest)
     )
     alike = Window.partitionBy("customer_id", "order_amount_rub", fn.clean_text_key("product_category")).orderBy("order_date", "order_id")
