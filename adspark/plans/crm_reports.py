@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adspark.operators import closing
 from adspark.operators import customers as C
 from adspark.operators import orders as O
 from adspark.operators import sketches as S
 from adspark.operators.payback import GUEST_CUSTOMER
+from adspark.plans.loads import known_by
 from adspark.plans.refresh import crm_orders
 from adspark.plans.store import Warehouse, batch_dates
-from adspark.specs import CUSTOMER_SKETCHES
+from adspark.specs import CUSTOMER_SKETCHES, MONTHLY_BOOKINGS
+
+# The last day whose exports the estimate of late revenue has seen.
+LATE_REVENUE_AS_OF = dt.date(2025, 12, 31)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +126,43 @@ def customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "customers_any_period")
     add_customer_sketches(wh, crm_orders(spark, data_dir))
     return S.customers_per_period(wh.read(CUSTOMER_SKETCHES))
+
+
+def close_months(wh: Warehouse, orders: DataFrame, through: dt.date | None = None) -> None:
+    """Writes the bookings of the months that ended by ``through`` (all exported ones
+    if it is None) and are not closed yet; closed months are never written again.
+
+    The months up to the last one with a booking are closed, so a month's exports must
+    have landed before it is closed.  Only orders exported since then are looked at.
+    """
+    known = known_by(orders, "exported_at", through)
+    closed = wh.latest_date(MONTHLY_BOOKINGS)
+    if closed:
+        new = known.filter(F.col("exported_at") >= F.lit(dt.datetime.combine(_next_month(closed), dt.time(), dt.timezone.utc)))
+        touched = new.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
+        known = known.join(touched, "order_id", "left_semi").unionByName(new.filter(F.col("order_id").isNull()))
+    bookings = closing.monthly_bookings(known)
+    if closed:
+        bookings = bookings.filter(F.col("booked_month") > F.lit(closed))
+    if through:
+        month = through.replace(day=1)
+        ended = _next_month(month) == through + dt.timedelta(days=1)
+        bookings = bookings.filter(F.col("booked_month") <= F.lit(month) if ended else F.col("booked_month") < F.lit(month))
+    wh.upsert(MONTHLY_BOOKINGS, bookings, MONTHLY_BOOKINGS.key)
+
+
+def _next_month(month: dt.date) -> dt.date:
+    return (month.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+
+def monthly_revenue_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month booked when it was closed: new orders, and corrections and
+    returns of earlier months' orders that became known in it."""
+    wh = Warehouse.fresh(spark, "monthly_revenue_close")
+    close_months(wh, crm_orders(spark, data_dir))
+    return wh.read(MONTHLY_BOOKINGS)
+
+
+def expected_final_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last weeks' revenue as exported so far, and once late exports have arrived."""
+    return closing.expected_final_revenue(crm_orders(spark, data_dir), LATE_REVENUE_AS_OF)

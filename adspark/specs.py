@@ -215,6 +215,19 @@ CUSTOMER_SKETCHES = TableSpec(
     key=("date", "source"),
 )
 
+MONTHLY_BOOKINGS = TableSpec(
+    "monthly_bookings",
+    _schema(
+        ("booked_month", T.DateType()),
+        ("order_month", T.DateType()),
+        ("source", T.StringType()),
+        ("orders_booked", T.LongType()),
+        ("revenue_booked", WIDE_RUB),
+    ),
+    key=("booked_month", "order_month", "source"),
+    partition_by="booked_month",
+)
+
 
 @dataclass(frozen=True)
 class FeedSpec:

@@ -19,6 +19,8 @@ NAMES = [
     "crm_order_corrections",
     "dedupe_crm_orders",
     "probable_double_orders",
+    "monthly_revenue_close",
+    "expected_final_revenue",
     "attribute_orders",
     "quarantine_crm_orders",
     "crm_utm_consistency",
