@@ -80,9 +80,15 @@ def base_matches(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def identifiers(text: str, taken: list[tuple[str, int, int, str]]) -> Iterator[re.Match]:
-    """Long identifiers that touch no pattern match, without dividers."""
+    """Identifiers of 16 characters or more that touch no pattern match, without
+    dividers, which consist of ``FEW_CHARACTERS`` different ones at most."""
+    spans = sorted((start, end) for _, start, end, _ in taken)
+    passed = reached = 0
     for m in IDENTIFIER.finditer(text):
-        if len(set(m[0])) > FEW_CHARACTERS and not any(m.start() < end and start < m.end() for _, start, end, _ in taken):
+        while passed < len(spans) and spans[passed][0] < m.end():
+            reached = max(reached, spans[passed][1])
+            passed += 1
+        if reached <= m.start() and len(set(m[0])) > FEW_CHARACTERS:
             yield m
 
 
@@ -203,7 +209,9 @@ def _scanner(ratios: np.ndarray | None, min_odds: float) -> Callable[[pa.Array],
 
 def secret_spans(text: Column, ratios: np.ndarray | None, min_odds: float = MIN_ODDS) -> Column:
     """The secrets of a text column as an array of (kind, start, end), by start;
-    positions are code points and ends exclusive.  Null and empty texts have none.
+    positions are code points and ends exclusive.  Null and empty texts have none,
+    equal texts have equal ones, and the time grows with a text's length only.  The
+    model judges identifiers of 16 characters or more; shorter ones only match patterns.
     ``ratios`` comes from :func:`train`; without it only the patterns count."""
     return F.arrow_udf(_scanner(ratios, min_odds), f"array<{SPAN}>")(text)
 

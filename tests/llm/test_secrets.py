@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+import time
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,15 @@ def test_model_needs_no_pattern_match(spark):
     assert found(docs, secrets.train(docs)) == {1: [], 2: [("random", 4, 44)]}
 
 
+def test_identifiers_beside_many_matches():
+    # The credentials are made up.
+    text = " ".join(f"{i:032x} name_of_a_river_{i} token={i:08}_and_more_letters" for i in range(20_000))
+    begun = time.process_time()
+    long = [m[0] for m in secrets.identifiers(text, secrets.base_matches(text))]
+    assert long == [f"name_of_a_river_{i}" for i in range(20_000)]
+    assert time.process_time() - begun < 5
+
+
 def test_redaction_joins_overlapping_spans(spark):
     docs = documents(spark, [(1, "a token=" + "0123456789abcdef" * 2 + " b"), (2, None), (3, "plain")])
     out = docs.select("doc_id", secrets.redacted(F.col("text"), secrets.secret_spans(F.col("text"), None)))
