@@ -1,17 +1,22 @@
 """Main text of web pages: boosted trees over page elements, decoded as a tree.
 
-Every block element of a page gets features of its tag, its attributes, its text
-and its place among its siblings.  Gradient-boosted trees, trained on a sample of
-pages whose own markup says which part is the article, give the log odds that an
-element belongs to the main text.  The elements kept are the most likely set in
-which no element is kept without its parent, so a paragraph cannot be chosen out
-of a rejected footer.
+Every block element of a page gets features of its tag, the words in its
+attributes, its text and its place among its siblings.  Gradient-boosted trees,
+trained on a sample of pages whose own markup says which part is the article, give
+the log odds that an element belongs to the main text.  They see each of these
+pages three times: as it is, without that markup, and with the elements' text and
+places exchanged.  So they learn to do without the markup, but to trust it, and what
+names say, more than looks.  The elements kept are the most likely set in which no
+element is kept without its parent, so a paragraph cannot be chosen out of a rejected
+footer.
+
+Reading a page takes time in proportion to its length, however broken its markup.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from html import unescape
 
@@ -23,10 +28,11 @@ from pyspark.sql import functions as F
 from adspark.llm.boosting import Tree, bin_edges, binned, grow, probability, values
 from adspark.llm.shared import chosen_by_hash, table
 
-# Comments, declarations, whole scripts and styles, and tags.
+# Comments, declarations, whole scripts and styles, and tags.  A tag that is never
+# closed ends where the next one begins.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(?P<slash>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*)>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"""
+    r"""|<(?P<slash>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:"[^"]*"|'[^']*'|[^<>"'])*+)(?:>|(?=<))""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -50,7 +56,13 @@ SIDE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie disqus footer header menu modal nav"
     " navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
-MAIN_TAGS = {"article", "main"}
+# What a page may mark its article with, the closest mark first.
+MAIN_TAGS = ("article", "main")
+# The feature that comes from the page's own mark, and the first of those that come from
+# an element's text and place; those before come from names.
+MARK_FEATURE, FIRST_LOOK = 5, 6
+# Elements of the sample that carry a word before the word tells anything.
+KNOWN_WORD = 5
 # Pages that are held and scored together.
 SCORED_PAGES = 64
 
@@ -72,6 +84,9 @@ class PageParser:
     def __init__(self) -> None:
         self.elements = [Element("page", set(), None)]
         self.open = [self.elements[0]]
+        # Where the open elements of each tag, and the open containers, lie in ``open``.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.containers: list[int] = []
         self.links = 0
 
     def read(self, html: str) -> None:
@@ -93,12 +108,15 @@ class PageParser:
             if tag == "br":
                 self.open[-1].parts.append(" ")
             return
-        self._close(SELF_CLOSING.get(tag, PARAGRAPH), CONTAINERS)
+        self._close(SELF_CLOSING.get(tag, PARAGRAPH), self.containers)
         words = set(re.findall("[a-z]+", " ".join(map("".join, NAMES.findall(attributes))).lower())) if attributes else set()
         element = Element(tag, words, self.open[-1])
         self.open[-1].parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            if tag in CONTAINERS:
+                self.containers.append(len(self.open))
             self.open.append(element)
             self.links = 0
 
@@ -106,7 +124,7 @@ class PageParser:
         if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:
-            self._close({tag}, set())
+            self._close({tag}, [])
 
     def _text(self, text: str) -> None:
         if text:
@@ -116,16 +134,18 @@ class PageParser:
             element.chars += size
             element.linked += size if self.links else 0
 
-    def _close(self, tags: set[str], within: set[str]) -> None:
+    def _close(self, tags: set[str], within: list[int]) -> None:
         """Ends the innermost open element of ``tags``, and all inside it, unless
         one of ``within`` lies between."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                self.links = 0
-                return
-            if self.open[i].tag in within:
-                return
+        innermost = max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+        if not innermost or (within and within[-1] > innermost):
+            return
+        while len(self.open) > innermost:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            if tag in CONTAINERS:
+                self.containers.pop()
+        self.links = 0
 
 
 def parse(html: str | None) -> list[Element]:
@@ -142,13 +162,33 @@ def parse(html: str | None) -> list[Element]:
 
 
 def is_side(e: Element) -> bool:
-    return e.tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(e.words)
+    """Whether an element's tag or attributes name a part beside the article.  The
+    header of an article is its heading."""
+    heading = e.tag == "header" and e.parent is not None and e.parent.tag in MAIN_TAGS
+    return (e.tag in SIDE_TAGS and not heading) or not SIDE_WORDS.isdisjoint(e.words)
+
+
+def marked_places(elements: list[Element]) -> list[int]:
+    """Where the page's own markup puts each element: 2 in its article, 1 around it, -1
+    beside it, and 0 everywhere if the page marks none."""
+    mark = next((t for t in MAIN_TAGS if any(e.tag == t and not is_side(e) for e in elements)), None)
+    if mark is None:
+        return [0] * len(elements)
+    places = [-1] * len(elements)
+    for e in elements:
+        if (e.tag == mark and not is_side(e)) or (e.parent and places[e.parent.order] == 2):
+            places[e.order] = 2
+    for e in reversed(elements[1:]):
+        if places[e.order] > 0:
+            places[e.parent.order] = max(1, places[e.parent.order])
+    return places
 
 
-def element_features(elements: list[Element]) -> np.ndarray:
-    """One row per element: what it is, how dense its subtree's text is, how deep
-    it lies, and how it compares with its siblings."""
-    page, depth, beside, rows = max(1, elements[0].total), {}, {}, []
+def element_features(elements: list[Element], places: list[int], word_odds: dict[str, float]) -> np.ndarray:
+    """One row per element: what it is, what the words in its attributes tell by
+    ``word_odds``, where the page's markup puts it, how dense its subtree's text is,
+    how deep it lies, and how it compares with its siblings."""
+    page, depth, beside, named, rows = max(1, elements[0].total), {}, {}, {}, []
     siblings: dict[Element | None, tuple[int, float, Counter[str]]] = {None: (0, 0.0, Counter())}
     for e in elements:
         if below := [p for p in e.parts if isinstance(p, Element)]:
@@ -157,11 +197,17 @@ def element_features(elements: list[Element]) -> np.ndarray:
         up = e.parent
         depth[e.order] = depth[up.order] + 1 if up else 0
         beside[e.order] = is_side(e) or bool(up) and beside[up.order]
+        words = [word_odds.get(w, 0.0) for w in e.words]
+        named[e.order] = min([named[up.order] if up else 0.0, *words])
         n_siblings, mean_total, tags = siblings[up]
         rows.append(
             [
                 is_side(e),
                 beside[e.order],
+                min(words, default=0.0),
+                max(words, default=0.0),
+                named[e.order],
+                places[e.order],
                 e.tag in TEXT_TAGS,
                 e.tag in CONTAINERS,
                 np.log1p(e.total),
@@ -177,30 +223,36 @@ def element_features(elements: list[Element]) -> np.ndarray:
     return np.array(rows, float)
 
 
-def marked_labels(elements: list[Element]) -> np.ndarray | None:
-    """What the page's own markup says of each element: 1 for the article, its
-    inside and whatever holds mostly article; None if it marks no article."""
-    main = [e.tag in MAIN_TAGS for e in elements]
-    if not any(main):
-        return None
-    inside = [0] * len(elements)
+def marked_labels(elements: list[Element], places: list[int]) -> np.ndarray:
+    """What a page that marks its article says of each element: 1 for the article,
+    its inside and all that it lies in."""
+    kept = [0] * len(elements)
     for e in elements:
-        up = inside[e.parent.order] if e.parent else 0
-        inside[e.order] = int((main[e.order] or up) and not is_side(e))
-    text = [e.chars if inside[e.order] else 0 for e in elements]
-    for e in reversed(elements[1:]):
-        text[e.parent.order] += text[e.order]
-    return np.array([inside[e.order] or (not is_side(e) and 2 * text[e.order] > e.total) for e in elements], float)
+        up = e.parent
+        beside = is_side(e) or (up and places[up.order] == 2 and not kept[up.order])
+        kept[e.order] = int(places[e.order] == 1 or (places[e.order] == 2 and not beside))
+    return np.array(kept, float)
+
+
+def learned_words(pages: list[list[Element]], labels: list[np.ndarray]) -> dict[str, float]:
+    """For each word in the attributes of ``KNOWN_WORD`` elements or more, the log odds
+    that an element with it belongs to the main text."""
+    seen, main = Counter(), Counter()
+    for elements, of_page in zip(pages, labels):
+        for e in elements:
+            seen.update(e.words)
+            main.update(e.words if of_page[e.order] else ())
+    return {w: float(np.log((main[w] + 1) / (n - main[w] + 1))) for w, n in seen.items() if n >= KNOWN_WORD}
 
 
 class ElementModel:
-    """Boosted trees; ``log_odds`` of belonging to the main text for each row."""
+    """Boosted trees; ``log_odds`` of belonging to the main text for each element."""
 
-    def __init__(self, edges: list[np.ndarray], trees: list[Tree], rate: float):
-        self.edges, self.trees, self.rate = edges, trees, rate
+    def __init__(self, edges: list[np.ndarray], trees: list[Tree], rate: float, word_odds: dict[str, float]):
+        self.edges, self.trees, self.rate, self.word_odds = edges, trees, rate, word_odds
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        rows = binned(features, self.edges)
+    def log_odds(self, pages: list[list[Element]]) -> np.ndarray:
+        rows = binned(np.concatenate([element_features(p, marked_places(p), self.word_odds) for p in pages]), self.edges)
         return self.rate * sum((values(t, rows) for t in self.trees), np.zeros(len(rows)))
 
 
@@ -209,12 +261,21 @@ def train(pages: DataFrame, html_col: str = "html", max_pages: int = 500, trees:
     a hash, whose markup names an article; None if there is no such page."""
     marked = pages.select(F.col(html_col).alias("html")).filter(F.col("html").rlike("(?i)<(article|main)\\b"))
     sample = chosen_by_hash(marked, "html", max_pages).distinct().orderBy("html")
-    parsed = [parse(r[0]) for r in sample.toLocalIterator()]
-    labelled = [(element_features(p), y) for p in parsed if (y := marked_labels(p)) is not None]
-    if not labelled:
+    parsed = [(p, places) for r in sample.toLocalIterator() if any(places := marked_places(p := parse(r[0])))]
+    if not parsed:
         return None
-    features, labels = (np.concatenate(side) for side in zip(*labelled))
-    model = ElementModel(bin_edges(features, 32), [], 0.3)
+    of_page = [marked_labels(*page) for page in parsed]
+    word_odds = learned_words([p for p, _ in parsed], of_page)
+    shown = np.concatenate([element_features(*page, word_odds) for page in parsed])
+    unmarked, exchanged = shown.copy(), shown.copy()
+    unmarked[:, MARK_FEATURE] = 0
+    others = np.random.default_rng(0).permutation(shown)
+    exchanged[:, FIRST_LOOK:] = others[:, FIRST_LOOK:]
+    # What lies beside a marked article is no part of it, whatever its name.
+    beside = shown[:, MARK_FEATURE] < 0
+    exchanged[beside, :MARK_FEATURE] = others[beside, :MARK_FEATURE]
+    features, labels = np.concatenate((shown, unmarked, exchanged)), np.concatenate(of_page * 3)
+    model = ElementModel(bin_edges(features, 32), [], 0.3, word_odds)
     rows, odds = binned(features, model.edges), np.zeros(len(labels))
     for _ in range(trees):
         p = probability(odds)
@@ -261,8 +322,7 @@ def _extractor(model: ElementModel | None) -> Callable[[pa.Array], pa.Array]:
     def log_odds(pages: list[list[Element]]) -> list[np.ndarray]:
         if model is None:
             return [np.array([-1.0 if is_side(e) else 1.0 for e in p]) for p in pages]
-        odds = model.log_odds(np.concatenate([element_features(p) for p in pages]))
-        return np.split(odds, np.cumsum([len(p) for p in pages])[:-1])
+        return np.split(model.log_odds(pages), np.cumsum([len(p) for p in pages])[:-1])
 
     def extract(htmls: pa.Array) -> pa.Array:
         texts = []
@@ -278,7 +338,8 @@ def extracted_text(html: Column, model: ElementModel | None) -> Column:
     """The main text of an HTML column: blocks parted by an empty line, white space
     within a block made single spaces, character references decoded.
 
-    Null and empty pages, and pages without main text, give an empty text.
+    Null and empty pages, and pages without main text, give an empty text; rows that
+    repeat are extracted alike, and an empty table gives an empty one.
     Without a model, everything is kept that is not marked as a part beside the
     article.
     """

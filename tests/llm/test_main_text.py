@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from adspark.llm import main_text
@@ -38,3 +41,28 @@ def test_no_element_is_kept_without_its_parent():
     elements = main_text.parse("<footer><p>inside</p></footer><p>outside</p>")
     kept = main_text.kept_elements(elements, main_text.np.array([1.0, -5.0, 2.0, 1.0]))
     assert kept.tolist() == [True, False, False, True]
+
+
+def test_blocks_beside_a_marked_article_go_whatever_their_names(spark):
+    marked = [PAGE.format(main="article", n=i, filler=FILLER * (1 + i % 7)) for i in range(40)]
+    model = main_text.train(spark.createDataFrame([(h,) for h in marked], "html string"))
+    page = "<body><article><header><h1>Heading</h1></header><p>{0}</p></article>{1}</body>"
+    beside = "".join(f'<div class="{name}"><p>{FILLER * 2}</p></div>' for name in ("replies", "discussion", "toolbar", "widget"))
+    assert extracted(spark, [page.format(FILLER, beside)], model) == [f"Heading\n\n{FILLER}"]
+
+
+def test_words_in_attributes_are_learned(spark):
+    """``zzz`` is in no list; in these pages it always names a part beside the article."""
+    beside = f'<div class="zzz"><p>{FILLER * 2}</p></div>'
+    marked = [f"<body>{beside}<article><p>{FILLER * (1 + i % 5)}</p></article>{beside}</body>" for i in range(40)]
+    model = main_text.train(spark.createDataFrame([(h,) for h in marked], "html string"))
+    assert model.word_odds["zzz"] < -2
+    unmarked = f"<body>{beside}<div><p>{FILLER * 2}</p></div>{beside}</body>"
+    assert extracted(spark, [unmarked], model) == [(FILLER * 2)]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a", "<!", '<a "', "<b><div></i></q></p>", "<p><div><x></y>", "a<", "</", "<td><x>"])
+def test_long_broken_pages_take_linear_time(part):
+    begun = time.process_time()
+    main_text.parse(part * (1_000_000 // len(part)))
+    assert time.process_time() - begun < 20
