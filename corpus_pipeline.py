@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from adspark.llm import decontamination, encoding, quality_model, secrets, simhash
 from adspark.llm.shared import saved, table, tokenizer_json, unused_name
 
+# Words of a benchmark item that a document must hold to be dropped.  Shorter items,
+# such as one-word answers, occur in ordinary texts.
+LEAKED_WORDS = 8
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier scores below 0.3."""
@@ -35,11 +39,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents into which a benchmark item leaked."""
+    """Drops documents into which ``LEAKED_WORDS`` words or more of a benchmark item leaked."""
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, F.xxhash64("text"))
     leaks = decontamination.leaks(keyed, table(spark, data_dir, "benchmark"), id_col=key)
-    return keyed.join(leaks.select(key).distinct(), key, "left_anti").drop(key)
+    return keyed.join(leaks.filter(F.col("n_words") >= LEAKED_WORDS).select(key).distinct(), key, "left_anti").drop(key)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
