@@ -9,7 +9,7 @@ from tests.llm.conftest import PROSE
 def test_stages_keep_columns_and_clean_documents(spark, odd_docs, no_docs, tmp_path):
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     item = "seven quiet engineers carried nine copper lanterns across the frozen harbour before sunrise"
-    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, item), (2, "one"), (3, "A note")], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     # The credential is made up.
     more = [(20, f"{PROSE} {item}"), (21, "A note. token = 0123456789abcdef0123456789abcdef")]
     docs = odd_docs.union(odd_docs.limit(0)).unionByName(
