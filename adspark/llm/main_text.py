@@ -19,6 +19,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from html import unescape
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +138,10 @@ class PageParser:
     def _close(self, tags: set[str], within: list[int]) -> None:
         """Ends the innermost open element of ``tags``, and all inside it, unless
         one of ``within`` lies between."""
-        innermost = max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+        innermost = 0
+        for tag in tags:
+            if (places := self.places[tag]) and places[-1] > innermost:
+                innermost = places[-1]
         if not innermost or (within and within[-1] > innermost):
             return
         while len(self.open) > innermost:
@@ -197,20 +201,23 @@ def element_features(elements: list[Element], places: list[int], word_odds: dict
         up = e.parent
         depth[e.order] = depth[up.order] + 1 if up else 0
         beside[e.order] = is_side(e) or bool(up) and beside[up.order]
-        words = [word_odds.get(w, 0.0) for w in e.words]
-        named[e.order] = min([named[up.order] if up else 0.0, *words])
+        least = most = 0.0
+        if e.words:
+            odds = [word_odds.get(w, 0.0) for w in e.words]
+            least, most = min(odds), max(odds)
+        named[e.order] = min(least, named[up.order]) if up else least
         n_siblings, mean_total, tags = siblings[up]
         rows.append(
             [
                 is_side(e),
                 beside[e.order],
-                min(words, default=0.0),
-                max(words, default=0.0),
+                least,
+                most,
                 named[e.order],
                 places[e.order],
                 e.tag in TEXT_TAGS,
                 e.tag in CONTAINERS,
-                np.log1p(e.total),
+                log1p(e.total),
                 e.total / page,
                 e.total / (1 + e.n_below),
                 e.total_linked / max(1, e.total),
