@@ -1,17 +1,19 @@
 """Collocations: phrases whose words stand together more often than chance.
 
-Frequent phrases are found by partitioning.  Texts are mined in shards that fit
-in memory, each completely, at a support lowered in proportion to its share of
-the text: a phrase that is frequent overall is frequent in one shard at least.
-The union of the shards' phrases is then counted exactly over all texts.
-
-The union reaches the counting tasks as a filter of fixed size, so it may hold
-any number of phrases; a phrase that passes by chance is counted like the others
-and falls short of the support.
+Frequent phrases are found in two passes.  The first counts hashes: texts are taken
+in shards that fit in memory, each passes on its phrases as short hashes with their
+counts, packed by ranges of hashes, and the counts of a range are added up in one
+task.  What it passes on grows with the text and not with the number of shards.  The
+second pass counts the phrases behind the frequent hashes exactly, by their words.
+
+The frequent hashes reach the counting tasks as a filter of fixed size, so there may
+be any number of them; a phrase that passes by chance is counted like the others and
+falls short of the support.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -26,12 +28,16 @@ from adspark.llm.shared import saved, table
 
 Batches = Iterator[pa.RecordBatch]
 
-# Bytes of text that are mined together.
+# Bytes of text whose phrases are counted together.
 SHARD_BYTES = 24_000_000
 
+# Bits of a hash that tell phrases of one range apart in the first pass.
+KEY_BITS = 24
+
 # Lower-cases A-Z, ends a piece at punctuation and line breaks, parts words at tabs and spaces.
 PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 10 + b" ")
 
+
 class Shard:
     """The words of one language in one shard, as numbers; 0 parts pieces."""
 
@@ -40,21 +46,19 @@ class Shard:
         self.numbers.default_factory = self.numbers.__len__
         self.numbers[b"\n"], self.numbers[b""]
         self.texts: list[np.ndarray] = []
-        self.bytes = 0
 
     def add(self, text: str) -> None:
-        raw = text.encode()
-        self.bytes += len(raw)
-        words = raw.translate(PIECES).replace(b"\n", b" \n ").split(b" ")
+        words = text.encode().translate(PIECES).replace(b"\n", b" \n ").split(b" ")
         numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
         self.texts += [numbers[numbers != 1], np.zeros(1, np.int32)]
 
-    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Every different phrase of up to ``longest`` words: by length, and within
-        one by ranges of hashes, their hashes, numbers and one place of each."""
+    def phrases(self, lang: str, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """All phrases of up to ``longest`` words, a length at a time: their hashes,
+        which differ between languages, and their places."""
         self.words = np.concatenate(self.texts)
         self.names = list(self.numbers)
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.names], np.uint64)
+        seed = zlib.crc32(lang.encode())
+        hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.names], np.uint64)
         start = np.flatnonzero(self.words).astype(np.int32)
         so_far = hashes[self.words[start]]
         for length in range(1, longest + 1):
@@ -64,11 +68,7 @@ class Shard:
                 so_far ^= so_far >> np.uint64(29)
                 so_far *= ODD
                 so_far += hashes[self.words[start + (length - 1)]]
-            part = (so_far >> np.uint64(61)).astype(np.uint8)
-            for chosen in range(8):
-                here = np.flatnonzero(part == chosen)
-                values, first, counts = np.unique(so_far[here], return_index=True, return_counts=True)
-                yield length, values, counts, start[here[first]]
+            yield length, so_far, start
 
     def text(self, place: int, length: int) -> bytes:
         return b" ".join([self.names[w] for w in self.words[place : place + length].tolist()])
@@ -90,33 +90,70 @@ def _shards(batches: Batches) -> Iterator[dict[str, Shard]]:
         yield shards
 
 
-def _mined(support: dict[str, float], longest: int) -> Callable[[Batches], Batches]:
-    """The filter's words that hold a shard's frequent phrases.  ``support``: the
-    occurrences that a byte of text of each language stands for."""
+def _keys(hashes: np.ndarray, range_bits: int) -> np.ndarray:
+    """The leading bits of hashes: their range, then what tells them apart in it."""
+    return hashes >> np.uint64(64 - range_bits - KEY_BITS)
+
 
-    def mine(batches: Batches) -> Batches:
+def _packed(support: int, longest: int, range_bits: int) -> Callable[[Batches], Batches]:
+    """The keys of each shard's phrases and how often they occur, a row for each range
+    and length.  Keys are in order, so their low 16 bits and the number of keys with
+    each higher part hold them.  Counts end at the support, which decides no less."""
+    kind = np.min_scalar_type(support)
+
+    def pack(batches: Batches) -> Batches:
+        edges = np.arange((1 << range_bits) + 1, dtype=np.uint64) << np.uint64(KEY_BITS)
         for shards in _shards(batches):
-            found = empty_filter()
             for lang, shard in shards.items():
-                least = support[lang] * shard.bytes * (1 - 1e-9)
-                for _, hashes, counts, _ in shard.phrases(longest):
-                    put(found, hashes[counts >= least])
+                for _, hashes, _ in shard.phrases(lang, longest):
+                    keys, counts = np.unique(_keys(hashes, range_bits), return_counts=True)
+                    counts = np.minimum(counts, support).astype(kind)
+                    bounds = np.searchsorted(keys, edges)
+                    rows = []
+                    for part in np.flatnonzero(np.diff(bounds)).tolist():
+                        here = slice(bounds[part], bounds[part + 1])
+                        high = (keys[here] >> np.uint64(16)).astype(np.int64) & ((1 << KEY_BITS - 16) - 1)
+                        sizes = np.bincount(high, minlength=1 << KEY_BITS - 16).astype(np.int32)
+                        rows.append((part, sizes.tobytes(), keys[here].astype(np.uint16).tobytes(), counts[here].tobytes()))
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["part", "sizes", "low", "counts"])
+
+    return pack
+
+
+def _frequent(support: int) -> Callable[[Batches], Batches]:
+    """The filter's words that hold the keys which all shards together have ``support``
+    times or more.  A task gets all rows of its ranges."""
+    kind = np.min_scalar_type(support)
+
+    def add(batches: Batches) -> Batches:
+        totals: defaultdict[int, np.ndarray] = defaultdict(lambda: np.zeros(1 << KEY_BITS, np.uint32))
+        for batch in batches:
+            for part, sizes, low, counts in zip(*(batch.column(c) for c in ("part", "sizes", "low", "counts"))):
+                high = np.repeat(np.arange(1 << KEY_BITS - 16) << 16, np.frombuffer(sizes.as_buffer(), np.int32))
+                totals[part.as_py()][high | np.frombuffer(low.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), kind)
+        for part, total in totals.items():
+            found = empty_filter()
+            put(found, (np.flatnonzero(total >= support) + (part << KEY_BITS)).astype(np.uint64))
             yield filter_rows(found)
 
-    return mine
+    return add
 
 
-def _counted(candidates: np.ndarray, longest: int) -> Callable[[Batches], Batches]:
+def _counted(candidates: np.ndarray, longest: int, range_bits: int) -> Callable[[Batches], Batches]:
     """How often each candidate occurs in a shard.  The empty phrase stands for all words."""
 
     def count(batches: Batches) -> Batches:
         for shards in _shards(batches):
             for lang, shard in shards.items():
-                for length, hashes, counts, places in shard.phrases(longest):
+                for length, hashes, places in shard.phrases(lang, longest):
                     if length == 1:
-                        yield _counts(lang, 0, [b""], counts.sum(keepdims=True))
-                    chosen = np.flatnonzero(holds(candidates, hashes))
-                    for part in np.array_split(chosen, len(chosen) // 50_000 + 1):
+                        yield _counts(lang, 0, [b""], np.array([len(hashes)]))
+                    chosen = np.flatnonzero(holds(candidates, _keys(hashes, range_bits)))
+                    _, first, counts = np.unique(hashes[chosen], return_index=True, return_counts=True)
+                    places = places[chosen[first]]
+                    for at in range(0, len(places), 50_000):
+                        part = slice(at, at + 50_000)
                         yield _counts(lang, length, [shard.text(p, length) for p in places[part].tolist()], counts[part])
 
     return count
@@ -134,16 +171,17 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and ``n``, its exact number of occurrences, for
     all phrases of ``longest`` words at most that a language has ``support`` times or
     more; and a row of no words with the language's number of words."""
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
-    whole = sum(r.bytes for r in sizes)
-    # Small partitions are mined together: the fewer shards, the higher their support.
+    whole = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Small partitions are taken together: the fewer shards, the fewer copies of a phrase.
     sharded = texts.coalesce(whole // SHARD_BYTES + 1)
-    per_byte = {r.lang: support / max(1, r.bytes) for r in sizes}
-    candidates = united(sharded.mapInArrow(_mined(per_byte, longest), SCHEMA))
+    # 256 ranges serve from some 100 MB to 100 GB of text.
+    range_bits = max(3, min(8, whole.bit_length() - 20), whole.bit_length() - 28)
+    packed = sharded.mapInArrow(_packed(support, longest, range_bits), "part int, sizes binary, low binary, counts binary")
+    candidates = united(packed.repartitionById(1 << range_bits, "part").mapInArrow(_frequent(support), SCHEMA))
     shared = texts.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Batches) -> Batches:
-        return _counted(shared.value, longest)(batches)
+        return _counted(shared.value, longest, range_bits)(batches)
 
     counts = sharded.mapInArrow(count, "lang string, words int, phrase string, n bigint")
     return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= support) | (F.col("words") == 0))

@@ -78,3 +78,14 @@ def test_odd_rows(odd_docs, no_docs, spark):
     assert sorted(map(tuple, found)) == plain(given(odd_docs), 4)
     assert phrases.collocations(no_docs).collect() == []
     assert phrases.collocations(documents(spark, [(1, None)])).collect() == []
+
+
+def test_rare_phrases_are_no_candidates_however_many_shards(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [("en", "north wind " + " ".join(str(rng.randrange(10**9)) for _ in range(20))) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, lang, None, None) for i, (lang, t) in enumerate(rows)], SCHEMA).repartition(20)
+    marked = []
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 1_000)
+    monkeypatch.setattr(phrases, "united", lambda found: marked.append(hash_filter.united(found)) or marked[-1])
+    assert sorted(map(tuple, phrases.collocations(docs, support=100).collect())) == plain(rows, 100)
+    assert sum(int(word).bit_count() for word in marked[0]) == 3
