@@ -21,6 +21,7 @@ from adspark.operators.merge import (
 )
 from adspark.operators.sales import attribute_campaign
 from adspark.plans.loads import high_water_mark
+from adspark.plans import store
 from adspark.plans.store import Warehouse, staged_dates, write_keyed
 from adspark.sources import order_by_date
 from adspark.specs import CRM_SALES_AGGREGATED, MARKETING_ADS_CRM_DAILY
@@ -175,3 +176,16 @@ def test_tables_can_be_queried_with_sql(spark):
     assert wh.register_views(spec, MARKETING_ADS_CRM_DAILY) == [spec.name]
     got = spark.sql(f"SELECT utm_campaign, orders FROM {spec.name} WHERE date = DATE'2025-01-01'").collect()
     assert [tuple(r) for r in got] == [("t", 2)]
+
+
+def test_repeated_keys_are_looked_for_without_shuffling_their_texts(spark, monkeypatch):
+    day = dt.date(2025, 1, 1)
+    rows = spark.createDataFrame([(day, "a", None), (day, None, "a"), (day, "b", "a"), (None, "a", None)], "date date, k string, l string")
+    key = ["date", "k", "l"]
+    counted = store.rows_per_key(rows, "date", key)
+    assert [t for _, t in counted.dtypes] == ["date", "bigint", "bigint"] and counted.count() == 4
+    # Keys that share a hash are told apart by their values.
+    monkeypatch.setattr(store.F, "xxhash64", lambda *columns: store.F.lit(1).cast("bigint"))
+    assert staged_dates(rows, "date", key) == {day: 3, None: 1}
+    with pytest.raises(DuplicateKeyError):
+        staged_dates(rows.union(rows.filter("k is null")), "date", key)
