@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adspark import functions as fn
-from adspark.operators.mart import JOIN_KEY
+from adspark.operators.mart import JOIN_KEY, join_ads_to_sales
 from adspark.operators.sales import sales_by_tag
 from adspark.specs import FEEDS, WIDE_RUB
 
@@ -181,19 +179,15 @@ def unmatched_sales(ads: DataFrame, sales: DataFrame) -> DataFrame:
 def mart_key_collisions(ads: DataFrame, sales: DataFrame) -> DataFrame:
     """Campaign-days whose rows carry several campaign tags, or whose tags meet
     several CRM mediums, so the mart merges their measures."""
-    keyed = ads.select("date", "source", "campaign", "utm_source", "utm_campaign").distinct()
-    tags = keyed.groupBy("date", "source", "campaign").agg(
-        F.count_distinct(F.struct("utm_campaign")).alias("tags")
-    )
-    mediums = (
-        keyed.join(sales.select(*JOIN_KEY, "utm_medium").distinct(), JOIN_KEY)
+    mediums = sales.select(*JOIN_KEY, F.struct("utm_medium").alias("_medium")).distinct()
+    out = (
+        join_ads_to_sales(ads.select("date", "source", "campaign", "utm_source", "utm_campaign"), mediums)
         .groupBy("date", "source", "campaign")
-        .agg(F.count_distinct(F.struct("utm_medium")).alias("mediums"))
-        .select(*[F.col(c).alias(f"_m_{c}") for c in ("date", "source", "campaign")], "mediums")
-    )
-    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in ("date", "source", "campaign")])
-    out = tags.join(mediums, on, "left").select(
-        "date", "source", "campaign", "tags", F.coalesce("mediums", F.lit(0)).alias("mediums")
+        .agg(
+            # Structs count a null tag or medium as a value; ads without sales have no struct.
+            F.size(F.collect_set(F.struct("utm_campaign"))).cast("bigint").alias("tags"),
+            F.size(F.collect_set("_medium")).cast("bigint").alias("mediums"),
+        )
     )
     return out.filter((F.col("tags") > 1) | (F.col("mediums") > 1))
 
