@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from adspark.operators import campaigns as K
+from adspark.operators.mart import daily_mart
 from adspark.operators.normalize import normalized_ads
 from adspark.specs import CRM_SALES_AGGREGATED, FEEDS, MARKETING_ADS_NORMALIZED
 
@@ -49,6 +50,21 @@ def normalized(spark):
     return normalized_ads({f.feed: spark.createDataFrame([(None,) * len(f.table.columns)], f.table.schema) for f in FEEDS})
 
 
+def test_each_tag_of_a_campaign_day_brings_its_sales_once(ads, sales):
+    got = {r.campaign: (r.impressions, r.cost_rub, r.orders, r.revenue, r.customers) for r in daily_mart(ads, sales).collect()}
+    assert got == {
+        "a": (30, D("15.00"), 6, D("200.00"), 4),
+        "b": (10, D("5.00"), None, None, None),
+        None: (10, D("5.00"), 3, D("100.00"), 2),
+        "c": (10, D("5.00"), 1, None, 1),
+    }
+
+
+def test_mart_shuffles_ads_once(ads, sales, normalized):
+    assert shuffles(daily_mart(ads, sales)) == 1
+    assert shuffles(daily_mart(normalized, sales)) == 1
+
+
 def test_key_collisions_count_null_tags_and_mediums(ads, sales, normalized):
     got = {r.campaign: (r.tags, r.mediums) for r in K.mart_key_collisions(ads, sales).collect()}
     assert got == {"a": (2, 2), None: (1, 2)}
