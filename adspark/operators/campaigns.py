@@ -203,12 +203,16 @@ def spend_reconciliation(ads: DataFrame, mart: DataFrame) -> DataFrame:
 def proportional_revenue_split(ads: DataFrame, sales: DataFrame) -> DataFrame:
     """Each day-tag's revenue and orders split over the campaigns carrying the
     tag, in proportion to their clicks (equally when none has clicks)."""
-    groups = ads.groupBy("date", "source", "campaign", "utm_source", "utm_campaign").agg(
-        F.sum(F.coalesce("clicks", F.lit(0))).alias("_clicks")
-    )
-    per_tag = groups.groupBy(*JOIN_KEY).agg(F.sum("_clicks").alias("_tag_clicks"), F.count("*").alias("_n"))
+    # Ads whose tags have no sales get no share.  Sales by tag are few, so they are sent
+    # to the ads, and only the ads that meet one are grouped.
     tag_sales = sales_by_tag(sales).select(*JOIN_KEY, "orders", "revenue")
-    weighted = groups.join(per_tag, JOIN_KEY).join(tag_sales, JOIN_KEY)
+    sold = (
+        ads.join(F.broadcast(tag_sales), JOIN_KEY)
+        .groupBy("date", "source", "campaign", "utm_source", "utm_campaign", "orders", "revenue")
+        .agg(F.sum(F.coalesce("clicks", F.lit(0))).alias("_clicks"))
+    )
+    per_tag = sold.groupBy(*JOIN_KEY).agg(F.sum("_clicks").alias("_tag_clicks"), F.count("*").alias("_n"))
+    weighted = sold.join(F.broadcast(per_tag), JOIN_KEY)
     weight = F.when(F.col("_tag_clicks") > 0, F.col("_clicks") / F.col("_tag_clicks")).otherwise(1.0 / F.col("_n"))
     return weighted.groupBy("date", "source", "campaign").agg(
         F.sum(F.col("revenue").cast("double") * weight).alias("revenue_share"),

@@ -69,3 +69,10 @@ def test_key_collisions_count_null_tags_and_mediums(ads, sales, normalized):
     got = {r.campaign: (r.tags, r.mediums) for r in K.mart_key_collisions(ads, sales).collect()}
     assert got == {"a": (2, 2), None: (1, 2)}
     assert shuffles(K.mart_key_collisions(normalized, sales)) == 1
+
+
+def test_revenue_split_by_clicks_shuffles_no_ads_again(ads, sales, normalized):
+    got = {r.campaign: (r.revenue_share, r.orders_share) for r in K.proportional_revenue_split(ads, sales).collect()}
+    assert got == {"a": (150.0, 4.5), None: (50.0, 1.5), "c": (None, 1.0)}
+    # The ads are read once for the split and once for the clicks of each tag.
+    assert shuffles(K.proportional_revenue_split(normalized, sales)) <= 2
