@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from adspark.operators import campaigns as K
+from adspark.operators.budget import response_curves
 from adspark.operators.mart import daily_mart
 from adspark.operators.normalize import normalized_ads
 from adspark.specs import CRM_SALES_AGGREGATED, FEEDS, MARKETING_ADS_NORMALIZED
@@ -76,3 +77,9 @@ def test_revenue_split_by_clicks_shuffles_no_ads_again(ads, sales, normalized):
     assert got == {"a": (150.0, 4.5), None: (50.0, 1.5), "c": (None, 1.0)}
     # The ads are read once for the split and once for the clicks of each tag.
     assert shuffles(K.proportional_revenue_split(normalized, sales)) <= 2
+
+
+def test_response_curves_join_shares_without_a_shuffle(sales, normalized):
+    curves = response_curves(normalized, K.proportional_revenue_split(normalized, sales), DAY, DAY)
+    # Three reads of the ads, then the sums by campaign.
+    assert shuffles(curves) <= 4
