@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from adspark.functions import utc_day
 from adspark.operators.merge import DuplicateKeyError
+from adspark.operators.normalize import normalized_ads
 from adspark.operators.orders import net_revenue_daily
 from adspark.plans.loads import load_feed
-from adspark.plans.store import Warehouse
+from adspark.plans.store import Warehouse, counted_keys
 from adspark.sources import read_raw
-from adspark.specs import CRM_ORDERS_DATA, CRM_SALES_AGGREGATED, YANDEX
+from adspark.specs import CRM_ORDERS_DATA, CRM_SALES_AGGREGATED, FEEDS, MARKETING_ADS_NORMALIZED, YANDEX
 from adspark.streaming.feeds import merge_landed_batch
 
 SPEC = CRM_SALES_AGGREGATED
@@ -105,6 +106,31 @@ def test_a_batch_is_computed_once(spark):
     assert stored(wh) == [(D1, "a", 5), (D1, "b", 1), (D2, "c", 6)]
 
 
+def test_a_new_table_is_written_once(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "test_new")
+    again = []
+    monkeypatch.setattr(wh, "_write", lambda *args, **options: again.append(args))
+    batch = sales(spark, (D2, "b", 2), (D1, None, 1), (None, "c", 3)).repartition("date")
+    made = wh.upsert(SPEC, batch, SPEC.key, dealt=True)
+    assert (made.dates, made.rows, made.inserted, again) == ([D1, D2, None], 3, 3, [])
+    assert {(r.date, r.utm_campaign, r.orders) for r in wh.read(SPEC).collect()} == {(D1, None, 1), (D2, "b", 2), (None, "c", 3)}
+
+
+def test_a_new_table_refuses_repeated_keys_and_empty_batches(spark):
+    wh = Warehouse.fresh(spark, "test_new_refused")
+    with pytest.raises(DuplicateKeyError):
+        wh.upsert(SPEC, sales(spark, (D1, None, 1), (D1, None, 1)).repartition("date"), SPEC.key, dealt=True)
+    assert wh.upsert(SPEC, sales(spark, (D1, "a", 1)).limit(0).repartition("date"), SPEC.key, dealt=True).rows == 0
+    assert not wh.exists(SPEC.name)
+
+
+def test_ads_are_shuffled_once_to_store_them(spark):
+    ads = normalized_ads({f.feed: spark.createDataFrame([(None,) * len(f.table.columns)], f.table.schema) for f in FEEDS}, deal_by=["date"])
+    counted, _ = counted_keys(ads, MARKETING_ADS_NORMALIZED.key)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
+
+
 def test_first_load_into_an_empty_warehouse(spark, sf0001):
     wh = Warehouse.fresh(spark, "test_first")
     report = load_feed(wh, YANDEX, read_raw(spark, sf0001, YANDEX.landed.name), dt.date(2026, 1, 10))
