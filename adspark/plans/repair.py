@@ -98,11 +98,17 @@ def repair_stale_mart_days(spark: SparkSession, data_dir: str, built_on=BUILT_ON
 def repair_tags_into(wh: Warehouse, ads: DataFrame, orders: DataFrame, tags=CAMPAIGN_TAGS) -> DataFrame:
     """Stores normalized ``ads`` with their tags mended and the daily mart built from
     them, and returns one row per wrong tag and campaign (:func:`tag_repairs`)."""
-    repairs = tag_repairs(ads, tags)
-    run = f"tag_repairs/{uuid.uuid4().hex[:12]}"
-    wh.append(run, repairs)
-    repairs = wh.read_side(run, repairs.schema)
-    wh.upsert(MARKETING_ADS_NORMALIZED, with_repaired_tags(ads, repairs), MARKETING_ADS_NORMALIZED.key)
+    run = uuid.uuid4().hex[:12]
+
+    def kept(name: str, rows: DataFrame) -> DataFrame:
+        wh.append(f"{name}/{run}", rows)
+        return wh.read_side(f"{name}/{run}", rows.schema)
+
+    # Ads are looked through several times, and computing them shuffles them.
+    ads = kept("tag_repair_ads", ads)
+    repairs = kept("tag_repairs", tag_repairs(ads, tags))
+    mended = with_repaired_tags(ads, repairs).repartition("date")
+    wh.upsert(MARKETING_ADS_NORMALIZED, mended, MARKETING_ADS_NORMALIZED.key, dealt=True)
     refresh_crm_sales_into(wh, orders, None, None)
     refresh_daily_mart_into(wh, None, None)
     return repairs
