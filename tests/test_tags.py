@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from adspark.functions import CAMPAIGN_TAGS
 from adspark.operators.tags import best_tags, tag_repairs, with_repaired_tags
-from adspark.plans.refresh import window_normalized
+from adspark.plans.refresh import crm_orders, window_normalized
+from adspark.plans.repair import repair_tags_into
+from adspark.plans.store import Warehouse
+from adspark.specs import MARKETING_ADS_NORMALIZED
 
 
 def part_distance(text: str, tag: str) -> int:
@@ -62,3 +65,17 @@ def test_repairs_take_the_tag_before_the_name_and_keep_the_rest(spark, sf0001):
     assert mended.drop("utm_campaign").exceptAll(ads.drop("utm_campaign")).isEmpty()
     left = mended.filter(F.col("utm_campaign").isNull() | ~F.col("utm_campaign").isin(*CAMPAIGN_TAGS)).count()
     assert left == sum(r.ad_rows for r in rows if r.repaired_tag is None) < wrong.count() / 10
+
+
+def test_ads_are_computed_once_for_a_repair(spark, sf0001):
+    ads = window_normalized(spark, sf0001, days=None).limit(50).checkpoint()
+    ran = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            ran.add(batch.num_rows)
+            yield batch
+
+    wh = Warehouse.fresh(spark, "test_repair_tags")
+    repair_tags_into(wh, ads.mapInArrow(count, ads.schema), crm_orders(spark, sf0001))
+    assert ran.value == 50 == wh.read(MARKETING_ADS_NORMALIZED).count()
