@@ -13,10 +13,18 @@ from adspark.specs import CRM_ORDERS_DATA, WIDE_RUB
 KNOWN_SOURCES = ("google", "yandex", "facebook", "direct", "organic")
 
 
+def by_order(orders: DataFrame) -> DataFrame:
+    """The rows with an order id, those of an order in one partition.
+
+    Few orders are exported twice, so combining rows before they are shuffled would
+    hold and sort a whole input split and save hardly any.
+    """
+    return orders.filter(F.col("order_id").isNotNull()).repartition("order_id")
+
+
 def dedupe_crm_orders(orders: DataFrame) -> DataFrame:
     """One current row per non-null order id: the latest export wins."""
-    ided = orders.filter(F.col("order_id").isNotNull())
-    return latest_per_key(ided, ["order_id"], ["exported_at"]).select(*CRM_ORDERS_DATA.columns)
+    return latest_per_key(by_order(orders), ["order_id"], ["exported_at"]).select(*CRM_ORDERS_DATA.columns)
 
 
 def crm_order_corrections(orders: DataFrame) -> DataFrame:
