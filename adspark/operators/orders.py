@@ -29,8 +29,13 @@ def dedupe_crm_orders(orders: DataFrame) -> DataFrame:
 
 def crm_order_corrections(orders: DataFrame) -> DataFrame:
     """Orders exported more than once with different contents: number of
-    distinct versions and the first and latest exported amounts."""
-    versions = orders.filter(F.col("order_id").isNotNull()).distinct()
+    distinct versions and the first and latest exported amounts.
+
+    Columns that are not returned only tell versions apart, for which a digest will do.
+    """
+    shown = ["order_id", "exported_at", "order_amount_rub"]
+    others = [part for c in orders.columns if c not in shown for part in (F.col(c), F.col(c).isNull())]
+    versions = by_order(orders.select(*shown, F.xxhash64(*others).alias("others"))).distinct()
     return (
         versions.groupBy("order_id")
         .agg(

@@ -21,8 +21,14 @@ def exports(spark, rows):
     return spark.createDataFrame(full, ", ".join(f"{c} {t}" for c, t in zip(CRM_ORDERS_DATA.columns, types)))
 
 
-@pytest.mark.parametrize("report", [O.dedupe_crm_orders])
+@pytest.mark.parametrize("report", [O.dedupe_crm_orders, O.crm_order_corrections])
 def test_orders_are_shuffled_once_before_anything_is_sorted_or_held(spark, report):
     plan = report(exports(spark, [("a", 1, "google", None)]))._jdf.queryExecution().executedPlan().toString()
     steps = re.findall(r"(\w*Aggregate|Sort|Exchange)\b", plan)
     assert steps.count("Exchange") == 1 and steps[-1] == "Exchange"
+
+
+def test_versions_that_differ_only_in_which_column_is_null(spark):
+    rows = [("a", 1, "google", None), ("a", 1, None, "google"), ("a", 1, "google", None), ("b", 1, None, None), ("b", 1, None, None)]
+    found = O.crm_order_corrections(exports(spark, rows)).collect()
+    assert [(r.order_id, r.versions) for r in found] == [("a", 2)]
