@@ -12,12 +12,11 @@ suffix array, with two savings that lose nothing:
   bitmap of fixed size marks the others; where it marks too many, more is sorted
   and the result stays the same.
 
-Snippets are range-partitioned by the bytes that lead at their anchor, with
-splitters that Spark samples; equal strings therefore meet in one partition and
-no comparison crosses a boundary.  Within a partition their strings are sorted
-by multikey quicksort, eight bytes at a time, going on only where strings tie.
-Where a frequent phrase leads too many snippets to hold at once, their single
-strings are shuffled by their whole content instead.
+Snippets are dealt by a hash of the bytes that lead at their anchor; equal strings
+therefore meet in one partition and no comparison crosses a boundary.  Within a
+partition their strings are sorted by multikey quicksort, eight bytes at a time,
+going on only where strings tie.  Where a frequent phrase leads too many snippets
+to hold at once, their single strings are shuffled by their whole content instead.
 """
 
 from __future__ import annotations
@@ -182,8 +181,8 @@ def _combined(batches: Batches) -> Batches:
     """One row for the copies of a snippet in a batch, with their least and greatest id."""
     for batch in batches:
         rows = pa.Table.from_batches([batch])
-        least = rows.group_by(["lead", "snippet", "snippet_hash", "lead_hash"]).aggregate([("id", "min"), ("id", "max")])
-        yield from least.rename_columns(["lead", "snippet", "snippet_hash", "lead_hash", "first_id", "last_id"]).to_batches()
+        least = rows.group_by(["snippet", "lead_hash"]).aggregate([("id", "min"), ("id", "max")])
+        yield from least.rename_columns(["snippet", "lead_hash", "first_id", "last_id"]).to_batches()
 
 
 def equal_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -297,16 +296,17 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         _candidates(repeated), f"id {id_type}, text_hash bigint, at bigint, anchor bigint, snippet binary"
     )
     lead = F.substring("snippet", F.col("anchor") + 1, F.lit(LEAD))
-    keyed = found.withColumn("lead", lead).withColumn("snippet_hash", F.xxhash64("snippet")).withColumn("lead_hash", F.xxhash64("lead"))
+    keyed = found.withColumn("lead_hash", F.xxhash64(lead))
     # Copies of a snippet are combined before the shuffle and after it; the second
     # time they lie in one partition already.
-    copies = ["lead", "snippet", "snippet_hash", "lead_hash"]
+    copies = ["snippet", "lead_hash"]
     combined = keyed.select("id", *copies).mapInArrow(
-        _combined, f"lead binary, snippet binary, snippet_hash bigint, lead_hash bigint, first_id {id_type}, last_id {id_type}"
+        _combined, f"snippet binary, lead_hash bigint, first_id {id_type}, last_id {id_type}"
     )
-    distinct = combined.repartitionByRange("lead").groupBy(*copies).agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
-    ordered = distinct.sortWithinPartitions("lead")
-    verdicts = ordered.select("snippet", "snippet_hash", "lead_hash", "first_id", "last_id").mapInArrow(
+    distinct = combined.repartition("lead_hash").groupBy(*copies).agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+    snippet_hash = F.xxhash64("snippet").alias("snippet_hash")
+    ordered = distinct.sortWithinPartitions("lead_hash")
+    verdicts = ordered.select("snippet", snippet_hash, "lead_hash", "first_id", "last_id").mapInArrow(
         _compare(SORTED_SNIPPETS),
         f"snippet_hash bigint, lead_hash bigint, first_id {id_type}, last_id {id_type}, earlier array<struct<start: int, end: int>>, snippet binary",
     )
@@ -315,7 +315,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     verdicts = verdicts.filter("snippet is null").drop("snippet").unionByName(_by_content(verdicts.filter("snippet is not null")))
     verdicts = verdicts.filter((F.col("last_id") > F.col("first_id")) | (F.size("earlier") > 0)).drop("last_id")
 
-    places = keyed.select("snippet_hash", "lead_hash", "id", "text_hash", "at", F.octet_length("snippet").alias("length"))
+    places = keyed.select(snippet_hash, "lead_hash", "id", "text_hash", "at", F.octet_length("snippet").alias("length"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
     ranges = places.join(verdicts, ["snippet_hash", "lead_hash"]).select(
         "id", "text_hash", "at", F.explode(F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("earlier"))).alias("range")

@@ -85,3 +85,11 @@ def test_snippets_of_one_lead_are_not_all_held():
     out = repeated_passages._compare(20)(batches())
     assert len(next(out)) == 20 and len(taken) == 2
     assert sum(map(len, out)) == 80
+
+
+def test_snippets_are_cut_out_once_to_be_compared(spark, monkeypatch):
+    # Splitters for ranges would be sampled from the snippets, which computes them twice.
+    plans, saved = [], repeated_passages.saved
+    monkeypatch.setattr(repeated_passages, "saved", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or saved(df, label))
+    remaining(documents(spark, [(1, "a passage that is held twice " * 3), (2, "a passage that is held twice " * 3)]))
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0] and plans[0].count("Exchange hashpartitioning") == 1
