@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from adspark.llm.pretokens import WORD_END, added_pattern, added_tokens, patterns, splitter
-from adspark.llm.shared import table, tokenizer_json
+from adspark.llm.shared import each_batch, table, tokenizer_json
 
 # Code points that Unicode composition leaves alone and whose lower case does
 # not depend on their neighbours: Latin, and common punctuation and currency.
@@ -130,9 +130,12 @@ def _for_each(prepare: Callable, tokenizer: str, kind: pa.DataType) -> Callable[
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = prepare(tokenizer)
-        for batch in batches:
+
+        def converted(batch: pa.Array) -> pa.Array:
             parts = [pa.array(map(convert, batch.slice(at, TEXTS_AT_ONCE).to_pylist()), kind) for at in range(0, len(batch), TEXTS_AT_ONCE)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+            return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+        yield from each_batch(converted)(batches)
 
     return apply
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.llm.boosting import bin_edges, binned, grow, probability, values
-from adspark.llm.shared import chosen_by_hash, table
+from adspark.llm.shared import chosen_by_hash, each_batch, table
 
 FEATURES = (
     "log of words",
@@ -68,7 +68,7 @@ def quality_features(text: Column) -> Column:
     def of(texts: pa.Array) -> pa.Array:
         return pa.array([text_features(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
 
-    return F.arrow_udf(of, "array<double>")(text)
+    return F.arrow_udf(each_batch(of), "array<double>")(text)
 
 
 @dataclass
@@ -166,7 +166,7 @@ def _scorer(model: AdditiveModel) -> Callable[[pa.Array], pa.Array]:
 def quality_score(text: Column, model: AdditiveModel) -> Column:
     """The probability that a text is of good quality; null and empty texts get
     the score of a text without words."""
-    return F.arrow_udf(_scorer(model), "double")(text)
+    return F.arrow_udf(each_batch(_scorer(model)), "double")(text)
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm.shared import table
+from adspark.llm.shared import each_batch, table
 
 # Kinds of pattern matches, in the order in which spans at one place are listed.
 BASE_KINDS = ("assign", "access", "hex")
@@ -213,7 +213,7 @@ def secret_spans(text: Column, ratios: np.ndarray | None, min_odds: float = MIN_
     equal texts have equal ones, and the time grows with a text's length only.  The
     model judges identifiers of 16 characters or more; shorter ones only match patterns.
     ``ratios`` comes from :func:`train`; without it only the patterns count."""
-    return F.arrow_udf(_scanner(ratios, min_odds), f"array<{SPAN}>")(text)
+    return F.arrow_udf(each_batch(_scanner(ratios, min_odds)), f"array<{SPAN}>")(text)
 
 
 def redact(text: str, places: list[tuple[int, int]], mark: str) -> str:

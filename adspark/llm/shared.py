@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def each_batch(convert: Callable[[pa.Array], pa.Array]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """``convert`` for all batches of a task.  What they took is given back to the system
+    at the end: Python workers outlive their tasks, and later steps need the memory."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield convert(batch)
+            del batch
+        pa.default_memory_pool().release_unused()
+
+    return apply
+
+
 def chosen_by_hash(rows: DataFrame, column: str, n: int) -> DataFrame:
     """About ``n`` of the rows, or all if there are fewer, chosen by a hash of a
     column.  Nothing is sorted or collected, so each task passes on its share only."""

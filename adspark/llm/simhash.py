@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.llm.components import component_roots
-from adspark.llm.shared import saved, table
+from adspark.llm.shared import each_batch, saved, table
 
 HASH_SEED = 42
 
@@ -69,7 +69,7 @@ def _fingerprints(shingle_words: int) -> Callable[[pa.Array], pa.Array]:
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     """The fingerprint of a text column, as the long with the same bits."""
-    return F.arrow_udf(_fingerprints(shingle_words), "bigint")(text)
+    return F.arrow_udf(each_batch(_fingerprints(shingle_words)), "bigint")(text)
 
 
 def _rotated(keys: np.ndarray, bits: int) -> np.ndarray:
